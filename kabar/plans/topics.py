@@ -92,7 +92,7 @@ def segment_corpora(spark: SparkSession, base: str) -> DataFrame:
     for level in ("bi", "tri"):
         df = levels[level].filter(F.col("sentiment").isin(list(CLASS_ABBREVIATIONS)))
         parts.append(df.select(_segment_name(level).alias("segment"), "doc_id", "post_id", "tokens"))
-    return materialize(parts[0].unionByName(parts[1]), "segments")
+    return materialize(parts[0].unionByName(parts[1]), "segments", partition_by=["segment"])
 
 
 def segment_token_corpora(spark: SparkSession, base: str) -> DataFrame:
