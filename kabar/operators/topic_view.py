@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 # Topic counts above this are refused by the pairwise distance table.
 MAX_TOPICS = 1_000
+# Scores are ranked after rounding, so values equal up to floating-point
+# error count as ties and are ordered by term.
+RANK_DECIMALS = 12
 
 
 def rank_terms(phi: DataFrame, n: int = 10, model_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -74,7 +77,7 @@ def term_saliency(phi: DataFrame, prevalence: DataFrame, n: int = 30) -> DataFra
     m = term_marginals(phi, prevalence)
     sal = m.groupBy("term").agg(
         (F.first("pw") * F.sum(F.col("q") * F.log(F.col("q") / F.col("pt")))).alias("saliency"))
-    w = Window.orderBy(F.col("saliency").desc(), F.col("term"))
+    w = Window.orderBy(F.round("saliency", RANK_DECIMALS).desc(), F.col("term"))
     return sal.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
               .select("rank", "term", "saliency")
 
@@ -86,7 +89,7 @@ def term_relevance(phi: DataFrame, prevalence: DataFrame, lam: float = 0.6, n: i
         "topic", "term",
         (F.lit(lam) * F.log("weight") + F.lit(1 - lam) * F.log(F.col("weight") / F.col("pw"))).alias("relevance"),
         (F.col("pt") * F.col("weight") / F.col("pw")).alias("share"))
-    w = Window.partitionBy("topic").orderBy(F.col("relevance").desc(), F.col("term"))
+    w = Window.partitionBy("topic").orderBy(F.round("relevance", RANK_DECIMALS).desc(), F.col("term"))
     return rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
               .select("topic", "rank", "term", "relevance", "share")
 
