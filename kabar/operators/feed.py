@@ -90,8 +90,8 @@ def split_invalid_posts(df: DataFrame, col: str = "payload",
                         keep: Sequence[str] = ("feed_offset",)) -> tuple[DataFrame, DataFrame]:
     """(accepted posts, rejected ``keep`` + ``reason``) of a message table or stream.
 
-    Both sides come from one projection; in a streaming job write both from one
-    ``foreachBatch`` so each message is parsed once.
+    Both sides come from one projection; in a streaming job each side can feed
+    its own exactly-once sink, and a bad message only ever reaches the rejected side.
     """
     classified = classify_messages(df, col, keep)
     accepted = classified.filter(F.col("reason").isNull()).drop("reason")
@@ -115,12 +115,13 @@ def track_keywords(df: DataFrame, words: Sequence[str], col: str = "text",
     return keyword_mentions(df, words, col, keep)
 
 
-def enrich_posts(accepted: DataFrame, stop_words: Sequence[str], sentiment: Column | None = None) -> DataFrame:
+def enrich_posts(accepted: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """The stored-post projection of accepted messages (see :data:`kabar.schemas.POSTS`).
 
-    ``sentiment`` is the class column computed by a model (see
-    :func:`kabar.operators.sentiment.predict`); without it the column is null.
+    A ``sentiment`` column computed by a model (see
+    :func:`kabar.operators.sentiment.predict`) is kept; without it the column is null.
     """
+    sentiment = F.col("sentiment") if "sentiment" in accepted.columns else None
     return accepted.select(
         "post_id",
         "created_at",
