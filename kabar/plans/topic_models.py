@@ -67,7 +67,7 @@ def _top_rows(model, n: int, key: tuple) -> list[tuple]:
     return out
 
 
-def _fit_all(spark: SparkSession, corpora: DataFrame, dictionary: DataFrame,
+def fit_settings(spark: SparkSession, corpora: DataFrame, dictionary: DataFrame,
              settings: Iterable[tuple[str, int, str, str]], n: int, workers: int | None = None,
              on_model=None) -> DataFrame:
     """Fit every (segment, topics, alpha, beta) setting; return their top-n term tables."""
@@ -114,7 +114,7 @@ def topics_by_sentiment(spark: SparkSession, base: str) -> DataFrame:
             .partitionBy("segment").parquet(os.path.join(out_dir, "document_topics"))
 
     settings = [(s, BASE_TOPICS, "symmetric", "symmetric") for s in _segments(corpora)]
-    top = _fit_all(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE, on_model=keep_mixtures)
+    top = fit_settings(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE, on_model=keep_mixtures)
     top = materialize(top, "segment_topic_terms")
     top.filter(F.col("rank") <= 10).write.partitionBy("segment").parquet(os.path.join(out_dir, "topic_terms"))
     cp.bag_of_words(corpora, dictionary, keep=["post_id"]).write.partitionBy("segment") \
@@ -133,7 +133,7 @@ def fit_lda(spark: SparkSession, base: str, k: int = BASE_TOPICS, alpha: str = "
     """One topic model per segment with the given priors; its ten top terms per topic."""
     corpora, dictionary = segment_inputs(spark, base)
     settings = [(s, k, alpha, beta) for s in _segments(corpora)]
-    top = _fit_all(spark, corpora, dictionary, settings, 10)
+    top = fit_settings(spark, corpora, dictionary, settings, 10)
     return top.select("segment", "topics", "alpha", "beta", "topic", "rank", "term", "weight")
 
 
@@ -143,7 +143,7 @@ def tune_topic_grid(spark: SparkSession, base: str, ks: Sequence[int] = tuning.T
     """C_v of a topic model for every grid setting of every segment; one CSV per segment."""
     corpora, dictionary = segment_inputs(spark, base)
     settings = [(s, k, a, b) for s in _segments(corpora) for k in ks for a in alphas for b in betas]
-    top = materialize(_fit_all(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE), "grid_top_terms")
+    top = materialize(fit_settings(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE), "grid_top_terms")
     cv = co.coherence_cv(top.select(*MODEL_KEYS, "topic", "rank", "term"), corpora, COHERENCE_WINDOW,
                          model_cols=MODEL_KEYS, group=("segment",))
     result = materialize(cv.groupBy(*MODEL_KEYS).agg(F.first("model").alias("coherence")), "grid_scores")
@@ -174,7 +174,7 @@ def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
             .write.mode("append").partitionBy("segment").parquet(os.path.join(out_dir, "document_topics"))
 
     settings = [(s, r.topics, r.alpha, r.beta) for s, r in sorted(chosen.items())]
-    top = _fit_all(spark, corpora, dictionary, settings, 10, on_model=save)
+    top = fit_settings(spark, corpora, dictionary, settings, 10, on_model=save)
     picked = spark.createDataFrame([(s, r.coherence) for s, r in chosen.items()],
                                    "segment string, grid_coherence double")
     return top.join(picked, "segment").select(
