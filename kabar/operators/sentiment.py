@@ -20,6 +20,7 @@ does not, and the pipeline saves and loads without custom code.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -184,15 +185,19 @@ def fit_sentiment(train: DataFrame, stop_words: Sequence[str] = (), text: str =
     tf.unpersist()
     present = sorted(r[0] for r in vectors.select(label).distinct().collect())
     pairs = list(itertools.combinations(present, 2))
-    svms = []
-    for i, (a, b) in enumerate(pairs):
+    def fit_pair(i: int):
+        a, b = pairs[i]
         rows = vectors.filter(F.col(label).isin(a, b)).select(
             (F.col(label) == a).cast("double").alias("_y"), "_tfidf")
         n_pair = rows.count()
         svc = LinearSVC(featuresCol="_tfidf", labelCol="_y", predictionCol=f"pair_{i}",
                         rawPredictionCol=f"pair_raw_{i}", regParam=1.0 / (c * n_pair),
                         standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6)
-        svms.append(svc.fit(rows))
+        return svc.fit(rows)
+
+    # The pairwise fits are independent distributed jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=max(1, len(pairs))) as pool:
+        svms = list(pool.map(fit_pair, range(len(pairs))))
     vectors.unpersist()
     vote = SQLTransformer(statement=_vote_sql(pairs, present, names))
     return PipelineModel(stages=[*features.stages, smoothed, norm, *svms, vote])

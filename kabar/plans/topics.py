@@ -68,7 +68,8 @@ def phrase_levels(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def apply_bigrams(spark: SparkSession, base: str) -> DataFrame:
     """Each post's tokens with its class's phrase pairs merged into 'a_b' tokens."""
-    return phrase_levels(spark, base)["bi"].select("post_id", "sentiment", "tokens")
+    bi, _ = _merge_level(archive_corpus(spark, base))
+    return bi.select("post_id", "sentiment", "tokens")
 
 
 def apply_trigrams(spark: SparkSession, base: str) -> DataFrame:
