@@ -66,7 +66,11 @@ def apply_phrases(corpus: DataFrame, phrases: DataFrame, by: Sequence[str] = ("s
     """
     lookup = phrases.select(*by, F.col("w1").alias("_tok"), F.col("w2").alias("_nxt"),
                             F.lit(True).alias("_m")).distinct()
-    if lookup.count() <= MAX_BROADCAST_PHRASES:
+    n_phrases = lookup.count()
+    if n_phrases == 0:
+        return corpus.select(doc, *by, *keep,
+                             F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+    if n_phrases <= MAX_BROADCAST_PHRASES:
         lookup = F.broadcast(lookup)
     w = Window.partitionBy(doc).orderBy("_pos")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)

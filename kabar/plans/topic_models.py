@@ -53,6 +53,11 @@ class SegmentData:
         self.vectors.unpersist()
 
 
+def _segment_folder(out_dir: str, table: str, segment: str) -> str:
+    """``{out_dir}/{table}/segment={segment}``: readable as a table partitioned by segment."""
+    return os.path.join(out_dir, table, f"segment={segment}")
+
+
 def _segments(corpora: DataFrame) -> list[str]:
     return sorted(r[0] for r in corpora.select("segment").distinct().collect())
 
@@ -72,26 +77,25 @@ def fit_settings(spark: SparkSession, corpora: DataFrame, dictionary: DataFrame,
              on_model=None) -> DataFrame:
     """Fit every (segment, topics, alpha, beta) setting; return their top-n term tables."""
     settings = list(settings)
-    by_segment: dict[str, list] = {}
-    for s in settings:
-        by_segment.setdefault(s[0], []).append(s)
     workers = workers or max(1, min(8, spark.sparkContext.defaultParallelism))
+    data = {seg: SegmentData(corpora, dictionary, seg) for seg in sorted({s[0] for s in settings})}
+
+    def fit_one(setting):
+        segment, k, alpha, beta = setting
+        model = lda.fit_lda(data[segment].vectors, k, alpha, beta, PASSES, SEED)
+        if on_model is not None:
+            on_model(setting, model, data[segment])
+        return _top_rows(model, n, setting)
+
     rows: list[tuple] = []
-    for segment, group in sorted(by_segment.items()):
-        data = SegmentData(corpora, dictionary, segment)
-        try:
-            def fit_one(setting, data=data):
-                _, k, alpha, beta = setting
-                model = lda.fit_lda(data.vectors, k, alpha, beta, PASSES, SEED)
-                if on_model is not None:
-                    on_model(setting, model, data)
-                return _top_rows(model, n, setting)
-
-            with ThreadPoolExecutor(max_workers=workers) as pool:
-                for part in pool.map(fit_one, group):
-                    rows.extend(part)
-        finally:
-            data.release()
+    try:
+        # Independent fits share the persisted vectors; several run at once.
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for part in pool.map(fit_one, settings):
+                rows.extend(part)
+    finally:
+        for d in data.values():
+            d.release()
     schema = "segment string, topics int, alpha string, beta string, topic int, rank int, term_id int, weight double"
     top = spark.createDataFrame(rows, schema)
     return top.join(dictionary.select("segment", "term_id", "term"), on=["segment", "term_id"]).drop("term_id")
@@ -105,13 +109,11 @@ def topics_by_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """
     corpora, dictionary = segment_inputs(spark, base)
     out_dir = scratch_path(spark, "topics_by_sentiment")
-    doc_topic_parts = []
 
     def keep_mixtures(setting, model, data):
-        mixture = lda.document_topics(model, data.vectors, keep=("doc_id", "post_id"))
-        doc_topic_parts.append(mixture.withColumn("segment", F.lit(setting[0])))
-        mixture.withColumn("segment", F.lit(setting[0])).write.mode("append") \
-            .partitionBy("segment").parquet(os.path.join(out_dir, "document_topics"))
+        # One folder per segment, so concurrent fits never share a write.
+        lda.document_topics(model, data.vectors, keep=("doc_id", "post_id")) \
+            .write.mode("overwrite").parquet(_segment_folder(out_dir, "document_topics", setting[0]))
 
     settings = [(s, BASE_TOPICS, "symmetric", "symmetric") for s in _segments(corpora)]
     top = fit_settings(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE, on_model=keep_mixtures)
@@ -168,10 +170,9 @@ def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
     out_dir = scratch_path(spark, "refit_best_topics")
 
     def save(setting, model, data):
-        model.write().overwrite().save(os.path.join(out_dir, "models", setting[0]))
+        model.write().overwrite().save(_segment_folder(out_dir, "models", setting[0]))
         lda.document_topics(model, data.vectors, keep=("doc_id", "post_id")) \
-            .withColumn("segment", F.lit(setting[0])) \
-            .write.mode("append").partitionBy("segment").parquet(os.path.join(out_dir, "document_topics"))
+            .write.mode("overwrite").parquet(_segment_folder(out_dir, "document_topics", setting[0]))
 
     settings = [(s, r.topics, r.alpha, r.beta) for s, r in sorted(chosen.items())]
     top = fit_settings(spark, corpora, dictionary, settings, 10, on_model=save)
