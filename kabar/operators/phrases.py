@@ -18,21 +18,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kabar.operators.corpus import adjacent_pairs
-
 # Accepted-phrase tables up to this many rows are broadcast to the merge.
 MAX_BROADCAST_PHRASES = 2_000_000
 
 
 def phrase_counts(corpus: DataFrame, by: Sequence[str] = ("sentiment",)) -> DataFrame:
-    """Word rows (``w2`` null) and adjacent-pair rows with their counts ``n``."""
-    words = (corpus.select(*by, F.explode("tokens").alias("w1"))
-             .groupBy(*by, "w1").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("w2", F.lit(None).cast("string")))
-    pairs = (corpus.select(*by, F.explode(adjacent_pairs("tokens")).alias("p"))
-             .groupBy(*by, F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    return words.select(*by, "w1", "w2", "n").unionByName(pairs.select(*by, "w1", "w2", "n"))
+    """Word rows (``w2`` null) and adjacent-pair rows with their counts ``n``.
+
+    Tokens are exploded once as (token, next token); one grouping-sets
+    aggregate counts words over all positions and pairs over positions that
+    have a next token, so the corpus is read and shuffled once.
+    """
+    t = F.col("tokens")
+    nxt = F.concat(F.slice(t, 2, F.greatest(F.size(t) - 1, F.lit(0))), F.array(F.lit(None).cast("string")))
+    pos = corpus.select(*by, F.explode(F.arrays_zip(t.alias("w1"), nxt.alias("w2"))).alias("p")) \
+                .select(*by, F.col("p.w1").alias("w1"), F.col("p.w2").alias("w2")) \
+                .filter(F.col("w1").isNotNull())
+    keys = [F.col(b) for b in by]
+    counted = pos.groupingSets([[*keys, F.col("w1")], [*keys, F.col("w1"), F.col("w2")]], *keys, "w1", "w2") \
+                 .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+    word_level = F.col("_g") == 1  # w2 aggregated away
+    return counted.filter(word_level | F.col("w2").isNotNull()).select(
+        *by, "w1", F.when(word_level, F.lit(None).cast("string")).otherwise(F.col("w2")).alias("w2"), "n")
 
 
 def fit_phrases(counts: DataFrame, by: Sequence[str] = ("sentiment",), min_count: int = 5,

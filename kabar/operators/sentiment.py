@@ -28,7 +28,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IDF, Normalizer, RegexTokenizer,
                                 SQLTransformer)
 from pyspark.ml.linalg import DenseVector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabar.functions.text import normalize_training_sql
@@ -79,8 +79,8 @@ def tfidf_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(1.0 + n_docs)) / (F.col("df") + 1)) + 1
     raw = tf.join(df_t, "term").select(id_col, "term", (F.col("tf") * idf).alias("w"))
-    norms = raw.groupBy(id_col).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return raw.join(norms, id_col).select(id_col, "term", (F.col("w") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
+    return raw.select(id_col, "term", (F.col("w") / norm).alias("weight"))
 
 
 # --------------------------------------------------------------------------

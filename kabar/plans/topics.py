@@ -45,13 +45,13 @@ def phrase_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_phrases(spark: SparkSession, base: str) -> DataFrame:
     """Adjacent pairs of the post tokens that qualify as phrases, per sentiment class."""
-    counts = ph.phrase_counts(archive_tokens(spark, base), by=["sentiment"])
+    counts = materialize(ph.phrase_counts(archive_tokens(spark, base), by=["sentiment"]), "phrase_counts")
     return ph.fit_phrases(counts, ["sentiment"], PHRASE_MIN_COUNT, PHRASE_THRESHOLD)
 
 
 def _merge_level(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Learn phrases on ``docs`` per class and merge them; returns (merged docs, phrases)."""
-    counts = ph.phrase_counts(docs, by=["sentiment"])
+    counts = materialize(ph.phrase_counts(docs, by=["sentiment"]), "phrase_counts")
     phrases = materialize(ph.fit_phrases(counts, ["sentiment"], PHRASE_MIN_COUNT, PHRASE_THRESHOLD),
                           "phrases")
     merged = ph.apply_phrases(docs, phrases, by=["sentiment"], keep=["post_id"])
