@@ -116,19 +116,20 @@ def dashboard_snapshot(timeline: DataFrame, top: DataFrame, n: int = 20,
     """One row of aligned arrays: the last ``n`` timeline points and the top words.
 
     ``timeline`` has ``bucket_start`` and one column per class; ``top`` has
-    ``rank, word, word_count``.  Both inputs are bounded (``n`` points, k words),
-    so the one-row cross join is of two single-row aggregates.
+    ``rank, word, word_count``.  Both sides are bounded (``n`` points, k words);
+    they are tagged, unioned and folded by one global aggregate.
     """
+    point_t = F.struct("bucket_start", *classes)
+    word_t = F.struct("rank", "word", "word_count")
     last = timeline.orderBy(F.col("bucket_start").desc()).limit(n)
-    point = F.struct("bucket_start", *classes)
-    series = last.agg(F.array_sort(F.collect_list(point)).alias("p"))
-    series = series.select(
+    points = last.select(point_t.alias("point"), F.lit(None).cast(top.select(word_t).schema[0].dataType).alias("w"))
+    words = top.select(F.lit(None).cast(timeline.select(point_t).schema[0].dataType).alias("point"),
+                       word_t.alias("w"))
+    both = points.unionByName(words).agg(
+        F.array_sort(F.collect_list("point")).alias("p"), F.array_sort(F.collect_list("w")).alias("w"))
+    return both.select(
         F.transform("p", lambda x: format_time(x["bucket_start"], "chart")).alias("labels"),
         *[F.transform("p", _field(c)).alias(c) for c in classes],
-    )
-    words = top.agg(F.array_sort(F.collect_list(F.struct("rank", "word", "word_count"))).alias("w"))
-    words = words.select(
         F.transform("w", lambda x: x["word"]).alias("words"),
         F.transform("w", lambda x: x["word_count"]).alias("counts"),
     )
-    return series.crossJoin(words)

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kabar.operators.corpus import lookup_join
+
 # Topic counts above this are refused by the pairwise distance table.
 MAX_TOPICS = 1_000
 # Scores are ranked after rounding, so values equal up to floating-point
@@ -48,8 +50,8 @@ def word_topics(doc_terms: DataFrame, theta: DataFrame, phi: DataFrame, doc: str
     ``doc_terms`` has ``doc, *keep, term`` (one row per distinct term).
     share = theta[d,t] phi[t,w] / sum over topics of the same product.
     """
-    x = (doc_terms.join(phi.select("topic", "term", "weight"), on="term")
-         .join(theta.select(doc, "topic", "prob"), on=[doc, "topic"]))
+    x = lookup_join(doc_terms, phi.select("topic", "term", "weight"), ["term"]) \
+        .join(theta.select(doc, "topic", "prob"), on=[doc, "topic"])
     x = x.withColumn("_p", F.col("prob") * F.col("weight"))
     total = F.sum("_p").over(Window.partitionBy(doc, "term"))
     return x.select(doc, *keep, "term", "topic", (F.col("_p") / total).alias("share"))

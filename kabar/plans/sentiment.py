@@ -59,7 +59,7 @@ def train_sentiment_classifier(spark: SparkSession, base: str, model_dir: str |
     out = model_dir or scratch_path(spark, "sentiment_model")
     model, test = train_classifier(spark, base, seed)
     st.save_model(model, os.path.join(out, "model"))
-    split_labelled_posts(spark, base, seed).write.mode("overwrite").parquet(os.path.join(out, "split_sizes"))
+    split_labelled_posts(spark, base, seed).write.parquet(os.path.join(out, "split_sizes"))
     scored = st.predict(model, test, text="tweet_text", keep=["sentiment_code"])
     return st.classification_report(scored, "sentiment_code", "predicted_code")
 

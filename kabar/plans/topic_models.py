@@ -113,7 +113,7 @@ def topics_by_sentiment(spark: SparkSession, base: str) -> DataFrame:
     def keep_mixtures(setting, model, data):
         # One folder per segment, so concurrent fits never share a write.
         lda.document_topics(model, data.vectors, keep=("doc_id", "post_id")) \
-            .write.mode("overwrite").parquet(_segment_folder(out_dir, "document_topics", setting[0]))
+            .write.parquet(_segment_folder(out_dir, "document_topics", setting[0]))
 
     settings = [(s, BASE_TOPICS, "symmetric", "symmetric") for s in _segments(corpora)]
     top = fit_settings(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE, on_model=keep_mixtures)
@@ -155,7 +155,7 @@ def tune_topic_grid(spark: SparkSession, base: str, ks: Sequence[int] = tuning.T
 
 def write_tuning_results(results: DataFrame, path: str, key: str = "segment") -> None:
     """One headed CSV file per ``key`` value (a grid is a few hundred rows per segment)."""
-    results.repartition(key).write.mode("overwrite").partitionBy(key).csv(path, header=True)
+    results.repartition(key).write.mode("errorifexists").partitionBy(key).csv(path, header=True)
 
 
 def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
@@ -170,9 +170,9 @@ def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
     out_dir = scratch_path(spark, "refit_best_topics")
 
     def save(setting, model, data):
-        model.write().overwrite().save(_segment_folder(out_dir, "models", setting[0]))
+        model.write().save(_segment_folder(out_dir, "models", setting[0]))
         lda.document_topics(model, data.vectors, keep=("doc_id", "post_id")) \
-            .write.mode("overwrite").parquet(_segment_folder(out_dir, "document_topics", setting[0]))
+            .write.parquet(_segment_folder(out_dir, "document_topics", setting[0]))
 
     settings = [(s, r.topics, r.alpha, r.beta) for s, r in sorted(chosen.items())]
     top = fit_settings(spark, corpora, dictionary, settings, 10, on_model=save)

@@ -1,4 +1,7 @@
-"""Text column functions on small hand-built rows, including odd ones."""
+"""Text column functions on small hand-built rows, including odd ones.
+
+All post texts, mentions and links below are made up for the tests.
+"""
 
 from __future__ import annotations
 
