@@ -22,6 +22,7 @@ from kabar.operators import lda
 from kabar.operators import tuning
 from kabar.plans import grid, topics
 from kabar.session import materialize, scratch_path
+from kabar.sources.results import write_tuning_results
 
 BASE_TOPICS = 10
 TOP_TERMS_FOR_COHERENCE = 20
@@ -153,11 +154,6 @@ def tune_topic_grid(spark: SparkSession, base: str, ks: Sequence[int] = tuning.T
     return result.select("segment", "topics", "alpha", "beta", "coherence")
 
 
-def write_tuning_results(results: DataFrame, path: str, key: str = "segment") -> None:
-    """One headed CSV file per ``key`` value (a grid is a few hundred rows per segment)."""
-    results.repartition(key).write.mode("errorifexists").partitionBy(key).csv(path, header=True)
-
-
 def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
     """Refit each segment's model with its best saved grid setting; ten top terms per topic.
 
