@@ -57,43 +57,59 @@ def word_topics(doc_terms: DataFrame, theta: DataFrame, phi: DataFrame, doc: str
     return x.select(doc, *keep, "term", "topic", (F.col("_p") / total).alias("share"))
 
 
-def topic_prevalence(theta: DataFrame, doc_lengths: DataFrame, doc: str = "doc_id") -> DataFrame:
-    """Share of all tokens each topic explains: ``topic, prevalence``."""
-    weighted = theta.join(doc_lengths.select(doc, "length"), on=doc)
-    per_topic = weighted.groupBy("topic").agg(F.sum(F.col("prob") * F.col("length")).alias("_m"))
-    total = doc_lengths.agg(F.sum("length").cast("double")).first()[0]
-    return per_topic.select("topic", (F.col("_m") / F.lit(total)).alias("prevalence"))
-
-
-def term_marginals(phi: DataFrame, prevalence: DataFrame) -> DataFrame:
-    """``term, topic, weight, pt, pw, q`` per term and topic (k rows per term)."""
-    x = phi.join(F.broadcast(prevalence.withColumnRenamed("prevalence", "pt")), on="topic")
-    per_term = Window.partitionBy("term")
-    return x.select("term", "topic", "weight", "pt",
+def topic_prevalence(theta: DataFrame, doc_lengths: DataFrame, doc: str = "doc_id",
+                     model_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Share of all tokens each topic explains: ``*model_cols, topic, prevalence``.
+
+    With ``model_cols`` (e.g. the segment), ``theta`` and ``doc_lengths`` carry
+    those columns and each model is normalised by its own documents.
+    """
+    keys = list(model_cols)
+    weighted = theta.join(doc_lengths.select(*keys, doc, "length"), on=[*keys, doc])
+    per_topic = weighted.groupBy(*keys, "topic").agg(F.sum(F.col("prob") * F.col("length")).alias("_m"))
+    if not keys:
+        total = doc_lengths.agg(F.sum("length").cast("double")).first()[0]
+        return per_topic.select("topic", (F.col("_m") / F.lit(total)).alias("prevalence"))
+    totals = doc_lengths.groupBy(*keys).agg(F.sum("length").cast("double").alias("_total"))
+    return per_topic.join(F.broadcast(totals), on=keys).select(
+        *keys, "topic", (F.col("_m") / F.col("_total")).alias("prevalence"))
+
+
+def term_marginals(phi: DataFrame, prevalence: DataFrame, model_cols: tuple[str, ...] = ()) -> DataFrame:
+    """``*model_cols, term, topic, weight, pt, pw, q`` per term and topic (k rows per term)."""
+    keys = list(model_cols)
+    x = phi.join(F.broadcast(prevalence.withColumnRenamed("prevalence", "pt")), on=[*keys, "topic"])
+    per_term = Window.partitionBy(*keys, "term")
+    return x.select(*keys, "term", "topic", "weight", "pt",
                     F.sum(F.col("pt") * F.col("weight")).over(per_term).alias("pw"),
                     (F.col("weight") / F.sum("weight").over(per_term)).alias("q"))
 
 
-def term_saliency(phi: DataFrame, prevalence: DataFrame, n: int = 30) -> DataFrame:
-    """The ``n`` most salient terms: ``rank, term, saliency``."""
-    m = term_marginals(phi, prevalence)
-    sal = m.groupBy("term").agg(
+def term_saliency(phi: DataFrame, prevalence: DataFrame, n: int = 30,
+                  model_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The ``n`` most salient terms: ``*model_cols, rank, term, saliency``."""
+    keys = list(model_cols)
+    m = term_marginals(phi, prevalence, model_cols)
+    sal = m.groupBy(*keys, "term").agg(
         (F.first("pw") * F.sum(F.col("q") * F.log(F.col("q") / F.col("pt")))).alias("saliency"))
-    w = Window.orderBy(F.round("saliency", RANK_DECIMALS).desc(), F.col("term"))
+    order = [F.round("saliency", RANK_DECIMALS).desc(), F.col("term")]
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     return sal.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
-              .select("rank", "term", "saliency")
+              .select(*keys, "rank", "term", "saliency")
 
 
-def term_relevance(phi: DataFrame, prevalence: DataFrame, lam: float = 0.6, n: int = 30) -> DataFrame:
-    """Per topic the ``n`` most relevant terms: ``topic, rank, term, relevance, share``."""
-    m = term_marginals(phi, prevalence)
+def term_relevance(phi: DataFrame, prevalence: DataFrame, lam: float = 0.6, n: int = 30,
+                   model_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Per topic the ``n`` most relevant terms: ``*model_cols, topic, rank, term, relevance, share``."""
+    keys = list(model_cols)
+    m = term_marginals(phi, prevalence, model_cols)
     rel = m.select(
-        "topic", "term",
+        *keys, "topic", "term",
         (F.lit(lam) * F.log("weight") + F.lit(1 - lam) * F.log(F.col("weight") / F.col("pw"))).alias("relevance"),
         (F.col("pt") * F.col("weight") / F.col("pw")).alias("share"))
-    w = Window.partitionBy("topic").orderBy(F.round("relevance", RANK_DECIMALS).desc(), F.col("term"))
+    w = Window.partitionBy(*keys, "topic").orderBy(F.round("relevance", RANK_DECIMALS).desc(), F.col("term"))
     return rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
-              .select("topic", "rank", "term", "relevance", "share")
+              .select(*keys, "topic", "rank", "term", "relevance", "share")
 
 
 def topic_distances(phi: DataFrame) -> DataFrame:

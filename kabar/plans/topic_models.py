@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kabar.operators import coherence as co
 from kabar.operators import corpus as cp
 from kabar.operators import lda
+from kabar.operators import topic_view as tv
 from kabar.operators import tuning
 from kabar.plans import grid, topics
 from kabar.session import materialize, scratch_path
@@ -198,3 +199,32 @@ def held_out_perplexity(spark: SparkSession, base: str, test_fraction: float = 0
             data.release()
     df = spark.createDataFrame(rows, "segment string, train_docs long, test_docs long, log_perplexity double")
     return df.withColumn("perplexity", F.exp("log_perplexity"))
+
+
+def segment_topic_summary(spark: SparkSession, base: str, k: int = BASE_TOPICS, lam: float = 0.6,
+                          n: int = 30) -> DataFrame:
+    """Topic-explorer table of each segment's fitted ten-topic model.
+
+    Per segment and topic: the topic's prevalence (share of tokens it explains)
+    and its ``n`` most relevant terms (weight blended with lift by ``lam``)
+    with each term's share in the topic.
+    """
+    corpora, dictionary = segment_inputs(spark, base)
+    out_dir = scratch_path(spark, "segment_topic_summary")
+
+    def keep(setting, model, data):
+        segment = setting[0]
+        phi = lda.topic_terms(model, data.dictionary, len(data.terms))
+        phi.write.parquet(_segment_folder(out_dir, "phi", segment))
+        lda.document_topics(model, data.vectors, keep=("doc_id",), min_prob=0.0) \
+            .write.parquet(_segment_folder(out_dir, "theta", segment))
+
+    fit_settings(spark, corpora, dictionary, [(s, k, "symmetric", "symmetric") for s in _segments(corpora)], 1,
+                 on_model=keep)
+    phi = spark.read.parquet(os.path.join(out_dir, "phi")).select("segment", "topic", "term", "weight")
+    theta = spark.read.parquet(os.path.join(out_dir, "theta")).select("segment", "doc_id", "topic", "prob")
+    lengths = corpora.select("segment", "doc_id", F.size("tokens").alias("length"))
+    prevalence = tv.topic_prevalence(theta, lengths, model_cols=("segment",))
+    relevant = tv.term_relevance(phi, prevalence, lam, n, model_cols=("segment",))
+    return relevant.join(prevalence, on=["segment", "topic"]).select(
+        "segment", "topic", "prevalence", "rank", "term", "relevance", "share")

@@ -8,7 +8,7 @@ to scratch space, so the next one starts from files, not from the whole plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kabar.operators import corpus as cp
@@ -112,3 +112,13 @@ def bag_of_words(spark: SparkSession, base: str) -> DataFrame:
     dictionary = cp.build_dictionary(corpora, by=["segment"])
     return cp.bag_of_words(corpora, dictionary, by=["segment"], keep=["post_id"]) \
              .select("segment", "post_id", "term_id", "n")
+
+
+def corpus_preview(spark: SparkSession, base: str, n: int = 5, max_items: int = 30) -> DataFrame:
+    """The first ``n`` documents of every segment (by post id, then document) with
+    their first ``max_items`` tokens, for inspecting phrases and tokens."""
+    corpora = segment_corpora(spark, base)
+    w = Window.partitionBy("segment").orderBy("post_id", "doc_id")
+    first = corpora.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
+    return first.select("segment", "position", "post_id", F.size("tokens").alias("tokens_total"),
+                        F.slice("tokens", 1, max_items).alias("tokens"))
