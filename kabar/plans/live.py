@@ -76,9 +76,15 @@ def sentiment_history(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def ingest_post_feed(spark: SparkSession, base: str, out_dir: str | None = None,
-                     model_path: str | None = None) -> DataFrame:
-    """Whole live ingest of the raw feed into stored posts (plus quarantine and lines)."""
+                     model_path: str | None = None, table: str | None = "stored_posts") -> DataFrame:
+    """Whole live ingest of the raw feed into stored posts (plus quarantine and lines).
+
+    The posts folder is registered as catalog ``table`` unless the catalog
+    already has it; results are read back through the sink's commit log.
+    """
     root = out_dir or scratch_path(spark, "ingest_post_feed")
+    if table:
+        ingest.ensure_posts_table(spark, table, os.path.join(root, "out", "posts"))
     model = sentiment_model(spark, base, model_path)
     words = stop_word_list(spark, base, "id")
     messages = table_stream(spark, base, "post_feed")

@@ -8,8 +8,6 @@ sink folder see only committed files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,8 +15,19 @@ from pyspark.sql.types import StructType
 from kabar.session import table_path
 
 
-def _is_local_file(path: str) -> bool:
-    return "://" not in path and os.path.isfile(path)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file (any Hadoop-supported file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (any Hadoop-supported file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -30,8 +39,9 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_local_file(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)
 
 

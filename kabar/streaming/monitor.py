@@ -16,15 +16,14 @@ never doubles it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kabar.operators.counts import SENTIMENT_CLASSES, explode_words, top_words
-from kabar.sources.streams import with_trigger
+from kabar.sources.streams import path_exists, with_trigger
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -41,7 +40,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
@@ -136,9 +135,3 @@ def start_sentiment_history(stream: DataFrame, out_dir: str, checkpoint: str, co
 def sentiment_history(spark: SparkSession, out_dir: str, classes: Sequence[str] = SENTIMENT_CLASSES) -> DataFrame:
     """The appended history: ``batch_id, ts`` and one total per class."""
     return spark.read.parquet(out_dir).select("batch_id", "ts", *classes)
-
-
-def history_points(history: DataFrame, classes: Sequence[str] = SENTIMENT_CLASSES) -> DataFrame:
-    """History in time order with each class series made non-decreasing."""
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    return history.select("batch_id", "ts", *[F.max(c).over(w).alias(c) for c in classes])
