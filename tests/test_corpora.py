@@ -51,9 +51,14 @@ def py_merge(tokens, phrases):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def expected(small):
-    posts = pd.read_parquet(os.path.join(small, "post_archive.parquet"))
+def expected(folder):
+    posts = pd.read_parquet(os.path.join(folder, "post_archive.parquet"))
     rows = [(r.post_id, r.sentiment, py_tokens(r.clean_text)) for r in posts.itertuples()]
     by_class = {}
     for _, s, t in rows:
@@ -76,21 +81,21 @@ def _key(rows):
                   key=lambda r: tuple(str(x) for x in r))
 
 
-def test_tokenize_posts(spark, small, expected):
-    got = topics.tokenize_posts(spark, small).collect()
+def test_tokenize_posts(spark, folder, expected):
+    got = topics.tokenize_posts(spark, folder).collect()
     assert len(got) == len(expected["bi"])
 
 
-def test_segments_match_python(spark, small, expected):
-    levels = topics.phrase_levels(spark, small)
+def test_segments_match_python(spark, folder, expected):
+    levels = topics.phrase_levels(spark, folder)
     got_bi = [(r.post_id, r.sentiment, r.tokens) for r in levels["bi"].collect()]
     got_tri = [(r.post_id, r.sentiment, r.tokens) for r in levels["tri"].collect()]
     assert _key(got_bi) == _key(expected["bi"])
     assert _key(got_tri) == _key(expected["tri"])
 
 
-def test_dictionary_and_bow_match_python(spark, small, expected):
-    corpora = topics.segment_corpora(spark, small)
+def test_dictionary_and_bow_match_python(spark, folder, expected):
+    corpora = topics.segment_corpora(spark, folder)
     got_seg = [(r.segment, r.post_id, r.tokens) for r in corpora.collect()]
     assert _key(got_seg) == _key(expected["segments"])
     dictionary = cp.build_dictionary(corpora, by=["segment"])
