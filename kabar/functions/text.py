@@ -79,17 +79,24 @@ def remove_words(c: ColumnOrName, words: Sequence[str]) -> Column:
 # --------------------------------------------------------------------------
 
 
-def _nfkd_strip(text: str | None) -> str | None:
-    if text is None or text.isascii():
-        return text
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+def _nfkd_strip_udf():
+    """Build the folding UDF from nested functions, so Spark ships it by value:
+    executors need only pandas and the standard library, not this package."""
 
+    def strip_one(text: str | None) -> str | None:
+        if text is None or text.isascii():
+            return text
+        decomposed = unicodedata.normalize("NFKD", text)
+        return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
-@F.pandas_udf(T.StringType())
-def nfkd_strip_marks(s: pd.Series) -> pd.Series:
-    """Compatibility-decompose (NFKD) and drop combining marks: 'é' -> 'e'."""
-    return s.map(_nfkd_strip, na_action="ignore")
+    def strip(s: pd.Series) -> pd.Series:
+        return s.map(strip_one, na_action="ignore")
+
+    return F.pandas_udf(strip, T.StringType())
+
+
+# Compatibility-decompose (NFKD) and drop combining marks: 'é' -> 'e'.
+nfkd_strip_marks = _nfkd_strip_udf()
 
 
 # Letters that have no decomposition but a conventional ASCII spelling, and
