@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Shape of a post time such as 'Fri Dec 27 08:00:21 +0000 2019'.
@@ -27,8 +27,11 @@ def parse_post_time(c: Column | str) -> Column:
     )
 
 
-def format_time(c: Column | str, style: str = "storage") -> Column:
-    """Format an instant in the session time zone: 'storage' or 'chart' label style."""
+def format_time(c: Column | str, style: str = "storage", tz: str = "UTC") -> Column:
+    """Format an instant as wall-clock time in ``tz`` (default UTC), whatever the
+    session time zone: 'storage' or 'chart' label style, or a pattern."""
     c = F.col(c) if isinstance(c, str) else c
     fmt = {"storage": STORAGE_FORMAT, "chart": CHART_LABEL_FORMAT}.get(style, style)
-    return F.date_format(c, fmt)
+    spark = SparkSession.getActiveSession()
+    session_tz = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
+    return F.date_format(F.from_utc_timestamp(F.to_utc_timestamp(c, session_tz), tz), fmt)

@@ -144,12 +144,12 @@ def _probabilities(top: DataFrame, docs: DataFrame, size: int | None, keys: list
     tot = F.col("total").cast("double")
     n_ab = F.when(F.col("a") == F.col("b"), F.col("na")).otherwise(F.coalesce("n_ab", F.lit(0)))
     return g.select(*keys, "ra", "a", "rb", "b",
-                    (F.col("na") / tot).alias("pa"), (F.col("nb") / tot).alias("pb"),
-                    (n_ab / tot).alias("pab"), F.col("na"), F.col("nb"), n_ab.alias("nab"), tot.alias("total"))
+                    F.try_divide(F.col("na"), tot).alias("pa"), F.try_divide(F.col("nb"), tot).alias("pb"),
+                    F.try_divide(n_ab, tot).alias("pab"), F.col("na"), F.col("nb"), n_ab.alias("nab"), tot.alias("total"))
 
 
 def _npmi(pa: Column, pb: Column, pab: Column) -> Column:
-    return F.log((pab + EPSILON) / (pa * pb)) / -F.log(pab + EPSILON)
+    return F.try_divide(F.log(F.try_divide(pab + EPSILON, pa * pb)), -F.log(pab + EPSILON))
 
 
 def _indirect_cosine(npmi: DataFrame, keys: list[str]) -> DataFrame:
@@ -160,7 +160,7 @@ def _indirect_cosine(npmi: DataFrame, keys: list[str]) -> DataFrame:
     dots = joined.groupBy(*keys, "a").agg(F.sum(F.col("v") * F.col("s")).alias("dot"),
                                           F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("a_norm"))
     return dots.join(s_norm, on=keys).select(
-        *keys, "a", (F.col("dot") / (F.col("a_norm") * F.col("s_norm"))).alias("cos"))
+        *keys, "a", F.try_divide(F.col("dot"), F.col("a_norm") * F.col("s_norm")).alias("cos"))
 
 
 def coherence_cv(top: DataFrame, docs: DataFrame, window: int = 110,
@@ -193,10 +193,10 @@ def coherence_measures(top: DataFrame, docs: DataFrame, uci_window: int = 10,
     """
     keys = [*model_cols, "topic"]
     d = _probabilities(top, docs, DOCUMENT_WINDOW, keys, doc, group).filter(F.col("ra") > F.col("rb"))
-    umass = d.groupBy(*keys).agg(F.avg(F.log((F.col("nab") + 1) / F.col("nb"))).alias("value")) \
+    umass = d.groupBy(*keys).agg(F.avg(F.log(F.try_divide(F.col("nab") + 1, F.col("nb")))).alias("value")) \
              .withColumn("measure", F.lit("u_mass"))
     w = _probabilities(top, docs, uci_window, keys, doc, group).filter(F.col("ra") < F.col("rb"))
-    pmi = F.log((F.col("pab") + EPSILON) / (F.col("pa") * F.col("pb")))
+    pmi = F.log(F.try_divide(F.col("pab") + EPSILON, F.col("pa") * F.col("pb")))
     uci = w.groupBy(*keys).agg(F.avg(pmi).alias("value")).withColumn("measure", F.lit("c_uci"))
     npmi = w.groupBy(*keys).agg(F.avg(_npmi(F.col("pa"), F.col("pb"), F.col("pab"))).alias("value")) \
             .withColumn("measure", F.lit("c_npmi"))
@@ -217,9 +217,9 @@ def coherence_cp_ca(top: DataFrame, docs: DataFrame, cp_window: int = 70, ca_win
     """
     keys = [*model_cols, "topic"]
     p = _probabilities(top, docs, cp_window, keys, doc, group).filter(F.col("ra") > F.col("rb"))
-    given = F.col("nab") / F.col("nb")
-    given_not = (F.col("na") - F.col("nab")) / (F.col("total") - F.col("nb"))
-    fitelson = F.when((given + given_not) > 0, (given - given_not) / (given + given_not)).otherwise(F.lit(0.0))
+    given = F.try_divide(F.col("nab"), F.col("nb"))
+    given_not = F.coalesce(F.try_divide(F.col("na") - F.col("nab"), F.col("total") - F.col("nb")), F.lit(0.0))
+    fitelson = F.coalesce(F.try_divide(given - given_not, given + given_not), F.lit(0.0))
     cp = p.groupBy(*keys).agg(F.avg(fitelson).alias("value")).withColumn("measure", F.lit("c_p"))
     q = _probabilities(top, docs, ca_window, keys, doc, group)
     v = q.select(*keys, "a", "b", _npmi(F.col("pa"), F.col("pb"), F.col("pab")).alias("v"))
@@ -227,8 +227,8 @@ def coherence_cp_ca(top: DataFrame, docs: DataFrame, cp_window: int = 70, ca_win
     y = v.select(*keys, F.col("a").alias("j"), F.col("b").alias("k"), F.col("v").alias("vj"))
     pairs = x.join(y, on=[*keys, "k"]).filter(F.col("i") != F.col("j"))
     cos = pairs.groupBy(*keys, "i", "j").agg(
-        (F.sum(F.col("vi") * F.col("vj"))
-         / (F.sqrt(F.sum(F.col("vi") * F.col("vi"))) * F.sqrt(F.sum(F.col("vj") * F.col("vj"))))).alias("cos"))
+        F.try_divide(F.sum(F.col("vi") * F.col("vj")),
+                     F.sqrt(F.sum(F.col("vi") * F.col("vi"))) * F.sqrt(F.sum(F.col("vj") * F.col("vj")))).alias("cos"))
     ca = cos.groupBy(*keys).agg(F.avg("cos").alias("value")).withColumn("measure", F.lit("c_a"))
     cols = [*keys, "measure", "value"]
     return cp.select(*cols).unionByName(ca.select(*cols))

@@ -81,7 +81,7 @@ def tfidf_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     idf = F.log((F.lit(1.0 + n_docs)) / (F.col("df") + 1)) + 1
     raw = lookup_join(tf, df_t, ["term"]).select(id_col, "term", (F.col("tf") * idf).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
-    return raw.select(id_col, "term", (F.col("w") / norm).alias("weight"))
+    return raw.select(id_col, "term", F.try_divide(F.col("w"), norm).alias("weight"))
 
 
 # --------------------------------------------------------------------------
@@ -109,13 +109,13 @@ def classification_report(df: DataFrame, label: str, pred: str,
     row = df.agg(*aggs)
 
     def ratio(a: Column, b: Column) -> Column:
-        return F.when(b == 0, F.lit(0.0)).otherwise(a.cast("double") / b)
+        return F.coalesce(F.try_divide(a.cast("double"), b), F.lit(0.0))
 
     per_class = []
     for i, c in enumerate(classes):
         p = ratio(F.col(f"tp{i}"), F.col(f"pc{i}"))
         r = ratio(F.col(f"tp{i}"), F.col(f"tc{i}"))
-        f1 = F.when(p + r == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
+        f1 = F.coalesce(F.try_divide(2 * p * r, p + r), F.lit(0.0))
         per_class.append((str(c), p, r, f1, F.col(f"tc{i}")))
     k = len(classes)
     total_support = sum((s for *_, s in per_class), F.lit(0))

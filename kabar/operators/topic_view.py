@@ -54,7 +54,7 @@ def word_topics(doc_terms: DataFrame, theta: DataFrame, phi: DataFrame, doc: str
         .join(theta.select(doc, "topic", "prob"), on=[doc, "topic"])
     x = x.withColumn("_p", F.col("prob") * F.col("weight"))
     total = F.sum("_p").over(Window.partitionBy(doc, "term"))
-    return x.select(doc, *keep, "term", "topic", (F.col("_p") / total).alias("share"))
+    return x.select(doc, *keep, "term", "topic", F.try_divide(F.col("_p"), total).alias("share"))
 
 
 def topic_prevalence(theta: DataFrame, doc_lengths: DataFrame, doc: str = "doc_id",
@@ -69,10 +69,10 @@ def topic_prevalence(theta: DataFrame, doc_lengths: DataFrame, doc: str = "doc_i
     per_topic = weighted.groupBy(*keys, "topic").agg(F.sum(F.col("prob") * F.col("length")).alias("_m"))
     if not keys:
         total = doc_lengths.agg(F.sum("length").cast("double")).first()[0]
-        return per_topic.select("topic", (F.col("_m") / F.lit(total)).alias("prevalence"))
+        return per_topic.select("topic", F.try_divide(F.col("_m"), F.lit(total)).alias("prevalence"))
     totals = doc_lengths.groupBy(*keys).agg(F.sum("length").cast("double").alias("_total"))
     return per_topic.join(F.broadcast(totals), on=keys).select(
-        *keys, "topic", (F.col("_m") / F.col("_total")).alias("prevalence"))
+        *keys, "topic", F.try_divide(F.col("_m"), F.col("_total")).alias("prevalence"))
 
 
 def term_marginals(phi: DataFrame, prevalence: DataFrame, model_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -82,7 +82,7 @@ def term_marginals(phi: DataFrame, prevalence: DataFrame, model_cols: tuple[str,
     per_term = Window.partitionBy(*keys, "term")
     return x.select(*keys, "term", "topic", "weight", "pt",
                     F.sum(F.col("pt") * F.col("weight")).over(per_term).alias("pw"),
-                    (F.col("weight") / F.sum("weight").over(per_term)).alias("q"))
+                    F.try_divide(F.col("weight"), F.sum("weight").over(per_term)).alias("q"))
 
 
 def term_saliency(phi: DataFrame, prevalence: DataFrame, n: int = 30,
@@ -91,7 +91,7 @@ def term_saliency(phi: DataFrame, prevalence: DataFrame, n: int = 30,
     keys = list(model_cols)
     m = term_marginals(phi, prevalence, model_cols)
     sal = m.groupBy(*keys, "term").agg(
-        (F.first("pw") * F.sum(F.col("q") * F.log(F.col("q") / F.col("pt")))).alias("saliency"))
+        (F.first("pw") * F.sum(F.col("q") * F.log(F.try_divide(F.col("q"), F.col("pt"))))).alias("saliency"))
     order = [F.round("saliency", RANK_DECIMALS).desc(), F.col("term")]
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     return sal.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
@@ -105,8 +105,9 @@ def term_relevance(phi: DataFrame, prevalence: DataFrame, lam: float = 0.6, n: i
     m = term_marginals(phi, prevalence, model_cols)
     rel = m.select(
         *keys, "topic", "term",
-        (F.lit(lam) * F.log("weight") + F.lit(1 - lam) * F.log(F.col("weight") / F.col("pw"))).alias("relevance"),
-        (F.col("pt") * F.col("weight") / F.col("pw")).alias("share"))
+        (F.lit(lam) * F.log("weight")
+         + F.lit(1 - lam) * F.log(F.try_divide(F.col("weight"), F.col("pw")))).alias("relevance"),
+        F.try_divide(F.col("pt") * F.col("weight"), F.col("pw")).alias("share"))
     w = Window.partitionBy(*keys, "topic").orderBy(F.round("relevance", RANK_DECIMALS).desc(), F.col("term"))
     return rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
               .select(*keys, "topic", "rank", "term", "relevance", "share")
@@ -131,7 +132,7 @@ def topic_distances(phi: DataFrame) -> DataFrame:
     m = (ps + pt) / 2
 
     def kl(p):
-        return F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))
+        return F.when(p > 0, p * F.log(F.try_divide(p, m))).otherwise(F.lit(0.0))
 
     return x.groupBy(F.col("p.topic_a").alias("topic_a"), F.col("p.topic_b").alias("topic_b")) \
             .agg((F.sum(kl(ps)) / 2 + F.sum(kl(pt)) / 2).alias("js"))

@@ -97,3 +97,13 @@ def test_parse_post_time(spark):
 def test_format_time(spark):
     df = spark.createDataFrame([("2019-12-27 08:00:21",)], "s string").select(F.to_timestamp("s").alias("t"))
     assert df.select(format_time("t", "chart"), format_time("t")).first() == ("12/27/2019 08:00:21", "2019-12-27 08:00:21")
+
+
+def test_format_time_is_utc_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+        df = spark.createDataFrame([("2019-12-27T08:00:21Z",)], "s string").select(F.to_timestamp("s").alias("t"))
+        assert df.select(format_time("t", "chart")).first()[0] == "12/27/2019 08:00:21"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
