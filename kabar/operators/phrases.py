@@ -4,21 +4,24 @@ score(a, b) = (n_ab - min_count) / (n_a * n_b) * V, where V is the number of
 distinct words plus distinct pairs of the group; a pair is a phrase when the
 score exceeds the threshold.
 
-Merging is greedy left to right without overlap.  Expressed relationally: mark
-each position whose pair (token, next token) is a phrase; inside every run of
-consecutive marks the 1st, 3rd, 5th ... mark starts a merge and the token after
-a merge start is consumed.  This needs only windows ordered by position within
-a document, so documents are processed in parallel.
+Merging is greedy left to right without overlap.  Expressed without a loop:
+mark each position whose pair (token, next token) is a phrase; inside every
+run of consecutive marks the 1st, 3rd, 5th ... mark starts a merge and the
+token after a merge start is consumed.  With a bounded phrase set this is one
+projection over each document's array; otherwise it is a window ordered by
+position within each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Accepted-phrase tables up to this many rows are broadcast to the merge.
+# Accepted-phrase tables up to this many rows are merged inside one projection
+# from an inlined hash set; up to the second bound they are broadcast to a join.
+MAX_INLINE_PHRASES = 100_000
 MAX_BROADCAST_PHRASES = 2_000_000
 
 
@@ -65,18 +68,67 @@ def fit_phrases(counts: DataFrame, by: Sequence[str] = ("sentiment",), min_count
 
 
 def apply_phrases(corpus: DataFrame, phrases: DataFrame, by: Sequence[str] = ("sentiment",),
-                  doc: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+                  doc: str = "doc_id", keep: Sequence[str] = (),
+                  max_inline: int = MAX_INLINE_PHRASES) -> DataFrame:
     """Merge each document's phrase pairs into ``a_b`` tokens, greedily from the left.
 
     ``corpus`` has ``doc``, ``by``, ``keep`` and ``tokens``; ``phrases`` has
     ``by, w1, w2``.  Documents without tokens stay, with an empty array.
+
+    Up to ``max_inline`` phrases are looked up from a hash set inside one
+    projection, so documents are merged where they lie, with no shuffle.
+    Larger phrase tables are joined to the exploded tokens instead.
     """
     lookup = phrases.select(*by, F.col("w1").alias("_tok"), F.col("w2").alias("_nxt"),
                             F.lit(True).alias("_m")).distinct()
     n_phrases = lookup.count()
+    tokens = F.coalesce(F.col("tokens"), F.array().cast("array<string>"))
     if n_phrases == 0:
-        return corpus.select(doc, *by, *keep,
-                             F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"))
+        return corpus.select(doc, *by, *keep, tokens.alias("tokens"))
+    if n_phrases <= max_inline:
+        keys = [r[0] for r in lookup.select(_pair_key([F.col(b) for b in by], F.col("_tok"), F.col("_nxt")))
+                .collect()]
+        return corpus.select(doc, *by, *keep, _merge_inline(tokens, [F.col(b) for b in by], keys).alias("tokens"))
+    return _merge_by_window(corpus, lookup, by, doc, keep, n_phrases)
+
+
+# Separator of the parts of a phrase key; it cannot occur inside a token.
+_KEY_SEPARATOR = "\u0001"
+
+
+def _pair_key(groups: list[Column], w1: Column, w2: Column) -> Column:
+    return F.concat_ws(_KEY_SEPARATOR, *groups, w1, w2)
+
+
+def _merge_inline(tokens: Column, groups: list[Column], keys: list[str]) -> Column:
+    """Greedy merge of one token array against a set of phrase keys, as array functions.
+
+    Marked positions (pair is a phrase) form runs; in a run the marks at even
+    offsets start merges.  Consecutive marks share ``position - index`` in the
+    ascending list of marks, so a run's first mark is the first index with the
+    same value.
+    """
+    n = F.size(tokens)
+    empty_int = F.array().cast("array<int>")
+    pairs = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(empty_int)
+    marks = F.filter(pairs, lambda i: _pair_key(groups, F.get(tokens, i), F.get(tokens, i + 1)).isin(keys))
+    run_keys = F.transform(marks, lambda p, j: p - j)
+    starts = F.transform(
+        F.filter(F.transform(marks, lambda p, j: F.struct(
+            p.alias("p"), ((j - (F.array_position(run_keys, p - j) - 1)) % 2 == 0).alias("s"))),
+            lambda x: x["s"]),
+        lambda x: x["p"])
+    positions = F.when(n >= 1, F.sequence(F.lit(0), n - 1)).otherwise(empty_int)
+    out = F.transform(positions, lambda i: F.when(F.array_contains(starts, i),
+                                                   F.concat_ws("_", F.get(tokens, i), F.get(tokens, i + 1)))
+                      .when(F.array_contains(starts, i - 1), F.lit(None).cast("string"))
+                      .otherwise(F.get(tokens, i)))
+    return F.filter(out, lambda t: t.isNotNull())
+
+
+def _merge_by_window(corpus: DataFrame, lookup: DataFrame, by: Sequence[str], doc: str,
+                     keep: Sequence[str], n_phrases: int) -> DataFrame:
+    """The same merge for large phrase tables: tokens exploded, joined, windowed per document."""
     if n_phrases <= MAX_BROADCAST_PHRASES:
         lookup = F.broadcast(lookup)
     w = Window.partitionBy(doc).orderBy("_pos")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -31,15 +33,16 @@ def _phrases(spark, pairs):
     return spark.createDataFrame([("c", a, b) for a, b in pairs], "sentiment string, w1 string, w2 string")
 
 
-def _merged(spark, docs, pairs):
-    out = ph.apply_phrases(_corpus(spark, docs), _phrases(spark, pairs), keep=["post_id"])
+def _merged(spark, docs, pairs, max_inline=ph.MAX_INLINE_PHRASES):
+    out = ph.apply_phrases(_corpus(spark, docs), _phrases(spark, pairs), keep=["post_id"], max_inline=max_inline)
     return [r.tokens for r in out.orderBy("doc_id").collect()]
 
 
-def test_merge_examples(spark):
-    docs = [["a", "b", "c"], ["x", "b", "c"], ["a", "a", "a"], ["a", "a", "a", "a", "b", "c"], []]
-    got = _merged(spark, docs, [("a", "b"), ("b", "c"), ("a", "a")])
-    assert got == [["a_b", "c"], ["x", "b_c"], ["a_a", "a"], ["a_a", "a_a", "b_c"], []]
+@pytest.mark.parametrize("max_inline", [ph.MAX_INLINE_PHRASES, 0])
+def test_merge_examples(spark, max_inline):
+    docs = [["a", "b", "c"], ["x", "b", "c"], ["a", "a", "a"], ["a", "a", "a", "a", "b", "c"], [], ["a"]]
+    got = _merged(spark, docs, [("a", "b"), ("b", "c"), ("a", "a")], max_inline)
+    assert got == [["a_b", "c"], ["x", "b_c"], ["a_a", "a"], ["a_a", "a_a", "b_c"], [], ["a"]]
 
 
 @settings(max_examples=5, deadline=None)
@@ -49,7 +52,9 @@ def test_merge_matches_greedy_scan(spark, seed):
     alphabet = ["a", "b", "c", "d"]
     docs = [[rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))] for _ in range(30)]
     pairs = {(rnd.choice(alphabet), rnd.choice(alphabet)) for _ in range(5)}
-    assert _merged(spark, docs, sorted(pairs)) == [greedy_merge(d, pairs) for d in docs]
+    want = [greedy_merge(d, pairs) for d in docs]
+    assert _merged(spark, docs, sorted(pairs)) == want
+    assert _merged(spark, docs, sorted(pairs), max_inline=0) == want
 
 
 def test_score_example(spark):
