@@ -88,7 +88,8 @@ def apply_phrases(corpus: DataFrame, phrases: DataFrame, by: Sequence[str] = ("s
     if n_phrases <= max_inline:
         keys = [r[0] for r in lookup.select(_pair_key([F.col(b) for b in by], F.col("_tok"), F.col("_nxt")))
                 .collect()]
-        return corpus.select(doc, *by, *keep, _merge_inline(tokens, [F.col(b) for b in by], keys).alias("tokens"))
+        return _merge_inline(corpus.select(doc, *by, *keep, tokens.alias("tokens")), by, keys) \
+            .select(doc, *by, *keep, "tokens")
     return _merge_by_window(corpus, lookup, by, doc, keep, n_phrases)
 
 
@@ -100,30 +101,36 @@ def _pair_key(groups: list[Column], w1: Column, w2: Column) -> Column:
     return F.concat_ws(_KEY_SEPARATOR, *groups, w1, w2)
 
 
-def _merge_inline(tokens: Column, groups: list[Column], keys: list[str]) -> Column:
-    """Greedy merge of one token array against a set of phrase keys, as array functions.
+def _merge_inline(docs: DataFrame, by: Sequence[str], keys: list[str]) -> DataFrame:
+    """Greedy merge of every token array against a set of phrase keys, as array functions.
 
     Marked positions (pair is a phrase) form runs; in a run the marks at even
     offsets start merges.  Consecutive marks share ``position - index`` in the
     ascending list of marks, so a run's first mark is the first index with the
-    same value.
+    same value.  Each intermediate array is its own column, computed once per
+    document, so the per-position work is a scan of that document's merge starts.
     """
+    tokens = F.col("tokens")
     n = F.size(tokens)
     empty_int = F.array().cast("array<int>")
+    groups = [F.col(b) for b in by]
     pairs = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(empty_int)
-    marks = F.filter(pairs, lambda i: _pair_key(groups, F.get(tokens, i), F.get(tokens, i + 1)).isin(keys))
-    run_keys = F.transform(marks, lambda p, j: p - j)
-    starts = F.transform(
-        F.filter(F.transform(marks, lambda p, j: F.struct(
-            p.alias("p"), ((j - (F.array_position(run_keys, p - j) - 1)) % 2 == 0).alias("s"))),
-            lambda x: x["s"]),
-        lambda x: x["p"])
+    x = docs.withColumn("_marks", F.filter(
+        pairs, lambda i: _pair_key(groups, F.get(tokens, i), F.get(tokens, i + 1)).isin(keys)))
+    x = x.withColumn("_run_keys", F.transform("_marks", lambda p, j: p - j))
+    x = x.withColumn("_starts", F.transform(
+        F.filter(F.transform("_marks", lambda p, j: F.struct(
+            p.alias("p"), ((j - (F.array_position(F.col("_run_keys"), p - j) - 1)) % 2 == 0).alias("s"))),
+            lambda v: v["s"]),
+        lambda v: v["p"]))
     positions = F.when(n >= 1, F.sequence(F.lit(0), n - 1)).otherwise(empty_int)
+    starts = F.col("_starts")
     out = F.transform(positions, lambda i: F.when(F.array_contains(starts, i),
                                                    F.concat_ws("_", F.get(tokens, i), F.get(tokens, i + 1)))
                       .when(F.array_contains(starts, i - 1), F.lit(None).cast("string"))
                       .otherwise(F.get(tokens, i)))
-    return F.filter(out, lambda t: t.isNotNull())
+    return x.withColumn("tokens", F.filter(out, lambda t: t.isNotNull())) \
+            .drop("_marks", "_run_keys", "_starts")
 
 
 def _merge_by_window(corpus: DataFrame, lookup: DataFrame, by: Sequence[str], doc: str,
