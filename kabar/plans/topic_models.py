@@ -201,21 +201,17 @@ def held_out_perplexity(spark: SparkSession, base: str, test_fraction: float = 0
     return df.withColumn("perplexity", F.exp("log_perplexity"))
 
 
-def segment_topic_summary(spark: SparkSession, base: str, k: int = BASE_TOPICS, lam: float = 0.6,
-                          n: int = 30) -> DataFrame:
-    """Topic-explorer table of each segment's fitted ten-topic model.
-
-    Per segment and topic: the topic's prevalence (share of tokens it explains)
-    and its ``n`` most relevant terms (weight blended with lift by ``lam``)
-    with each term's share in the topic.
-    """
+def segment_model_tables(spark: SparkSession, base: str, k: int = BASE_TOPICS) -> dict[str, DataFrame]:
+    """Each segment's fitted ten-topic model as tables: ``phi`` (segment, topic,
+    term, weight over the whole vocabulary), ``theta`` (segment, doc_id, topic,
+    prob) and ``prevalence`` (segment, topic, prevalence); written to scratch space."""
     corpora, dictionary = segment_inputs(spark, base)
-    out_dir = scratch_path(spark, "segment_topic_summary")
+    out_dir = scratch_path(spark, "segment_models")
 
     def keep(setting, model, data):
         segment = setting[0]
-        phi = lda.topic_terms(model, data.dictionary, len(data.terms))
-        phi.write.parquet(_segment_folder(out_dir, "phi", segment))
+        lda.topic_terms(model, data.dictionary, len(data.terms)) \
+            .write.parquet(_segment_folder(out_dir, "phi", segment))
         lda.document_topics(model, data.vectors, keep=("doc_id",), min_prob=0.0) \
             .write.parquet(_segment_folder(out_dir, "theta", segment))
 
@@ -225,6 +221,25 @@ def segment_topic_summary(spark: SparkSession, base: str, k: int = BASE_TOPICS,
     theta = spark.read.parquet(os.path.join(out_dir, "theta")).select("segment", "doc_id", "topic", "prob")
     lengths = corpora.select("segment", "doc_id", F.size("tokens").alias("length"))
     prevalence = tv.topic_prevalence(theta, lengths, model_cols=("segment",))
-    relevant = tv.term_relevance(phi, prevalence, lam, n, model_cols=("segment",))
-    return relevant.join(prevalence, on=["segment", "topic"]).select(
+    return {"phi": phi, "theta": theta, "prevalence": prevalence}
+
+
+def segment_topic_summary(spark: SparkSession, base: str, k: int = BASE_TOPICS, lam: float = 0.6,
+                          n: int = 30) -> DataFrame:
+    """Topic-explorer table of each segment's fitted ten-topic model.
+
+    Per segment and topic: the topic's prevalence (share of tokens it explains)
+    and its ``n`` most relevant terms (weight blended with lift by ``lam``)
+    with each term's share in the topic.
+    """
+    m = segment_model_tables(spark, base, k)
+    relevant = tv.term_relevance(m["phi"], m["prevalence"], lam, n, model_cols=("segment",))
+    return relevant.join(m["prevalence"], on=["segment", "topic"]).select(
         "segment", "topic", "prevalence", "rank", "term", "relevance", "share")
+
+
+def segment_term_saliency(spark: SparkSession, base: str, k: int = BASE_TOPICS, n: int = 30) -> DataFrame:
+    """The ``n`` most salient terms of each segment's fitted ten-topic model:
+    terms whose use differs most between topics, weighted by their frequency."""
+    m = segment_model_tables(spark, base, k)
+    return tv.term_saliency(m["phi"], m["prevalence"], n, model_cols=("segment",))
