@@ -26,6 +26,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kabar.session import materialize
+
 EPSILON = 1e-12
 DOCUMENT_WINDOW = None  # a window that is the whole document (document co-occurrence)
 
@@ -103,7 +105,8 @@ def cooccurrence_counts(docs: DataFrame, pairs: DataFrame, size: int | None, doc
     pairs = pairs.select(*group, "a", "b").distinct()
     terms = pairs.select(*group, F.col("a").alias("term")).union(
         pairs.select(*group, F.col("b").alias("term"))).distinct()
-    member = window_memberships(docs, terms, size, doc, tuple(group))
+    # Memberships feed three aggregates and joins; write them once.
+    member = materialize(window_memberships(docs, terms, size, doc, tuple(group)), "memberships")
     singles = member.groupBy(*group, "term").agg(F.sum(_covered(F.col("runs"))).alias("n_term"))
     left = member.withColumnRenamed("term", "a").join(F.broadcast(pairs), on=[*group, "a"]) \
                  .select(*group, doc, "a", "b", F.col("runs").alias("ra"))
@@ -131,6 +134,8 @@ def _probabilities(top: DataFrame, docs: DataFrame, size: int | None, keys: list
     and topic of the group.
     """
     group = list(group)
+    # The top words are referenced by every branch of the plan; write them once.
+    top = materialize(top.select(*keys, "rank", "term"), "coherence_top_words")
     grid = _pair_grid(top, keys)
     singles, both, total = cooccurrence_counts(docs, grid.select(*group, "a", "b"), size, doc, tuple(group))
     present = singles.filter(F.col("n_term") > 0)
