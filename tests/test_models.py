@@ -81,3 +81,30 @@ def test_tuning_results_round_trip(spark, tmp_path):
                           ("sentimen_tri_neg", 10, "0.31", "0.61", None)])
     with pytest.raises(Exception):
         write_tuning_results(df, path)
+
+
+def test_topic_jobs_obey_their_laws(spark, small):
+    from kabar.plans import topic_models as tm
+    from kabar.plans import topics
+
+    summary = {r.segment: r for r in tm.topics_by_sentiment(spark, small).collect()}
+    corpora = topics.segment_corpora(spark, small)
+    docs = {r.segment: r[1] for r in corpora.groupBy("segment").count().collect()}
+    terms = {r.segment: r[1] for r in corpora.select("segment", F.explode("tokens").alias("t"))
+             .distinct().groupBy("segment").count().collect()}
+    assert set(summary) == set(docs)
+    for seg, r in summary.items():
+        assert r.docs == docs[seg] and r.terms == terms[seg]
+        assert r.coherence is None or -1.0 <= r.coherence <= 1.0
+    perplexity = tm.held_out_perplexity(spark, small).collect()
+    for r in perplexity:
+        assert r.train_docs + r.test_docs == docs[r.segment]
+        assert r.perplexity > 1.0
+    refit = tm.refit_best_topics(spark, small).collect()
+    by_topic = {}
+    for r in refit:
+        assert 0.0 < r.weight <= 1.0
+        by_topic.setdefault((r.segment, r.topic), []).append((r.rank, r.weight))
+    for ranks in by_topic.values():
+        weights = [w for _, w in sorted(ranks)]
+        assert weights == sorted(weights, reverse=True)
