@@ -6,7 +6,6 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kabar.functions import text as tx
 from kabar.operators import sentiment as st
