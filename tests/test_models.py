@@ -108,3 +108,27 @@ def test_topic_jobs_obey_their_laws(spark, small):
     for ranks in by_topic.values():
         weights = [w for _, w in sorted(ranks)]
         assert weights == sorted(weights, reverse=True)
+
+
+def test_sample_and_clip_laws(spark, small, tmp_path):
+    from kabar.plans import papers
+
+    ids = {r.paper_id for r in spark.read.parquet(f"{small}/papers.parquet").collect()}
+    few = {r.paper_id for r in papers.sample_papers(spark, small, n=3, seed=11).collect()}
+    assert len(few) == min(3, len(ids)) and few <= ids
+    all_ids = [r.paper_id for r in papers.sample_papers(spark, small, n=10_000, seed=11).collect()]
+    assert sorted(all_ids) == sorted(ids)
+    # The same table split into many files gives the same sample.
+    spark.read.parquet(f"{small}/papers.parquet").repartition(5).write.parquet(str(tmp_path / "papers.parquet"))
+    again = {r.paper_id for r in papers.sample_papers(spark, str(tmp_path), n=3, seed=11).collect()}
+    assert again == few
+    sets = {}
+    for r in papers.clip_corpus(spark, small).collect():
+        sets.setdefault(r.fraction, set()).add(r.paper_id)
+    fractions = sorted(sets)
+    assert fractions[-1] == 1.0 and sets[1.0] == ids
+    for a, b in zip(fractions, fractions[1:]):
+        assert sets[a] <= sets[b]
+    for f in fractions:
+        cut = max(sets[f])
+        assert sets[f] == {i for i in ids if i <= cut} and len(sets[f]) >= f * len(ids)
