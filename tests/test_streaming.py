@@ -81,3 +81,24 @@ def test_ingest_stream_equals_batch(spark, small, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).count()
     lines = spark.read.text(str(tmp_path / "out" / "lines")).count()
     assert len(got) + rejected == batch_in.count() and lines == len(got)
+
+
+def test_ingest_restart_neither_loses_nor_doubles(spark, small, tmp_path):
+    labelled = spark.read.parquet(os.path.join(small, "labelled_posts.parquet"))
+    model = st.fit_sentiment(st.eligible_labelled(labelled), [])
+    src = os.path.join(small, "post_feed.parquet")
+    staged = tmp_path / "staged"
+    schema = _split_table(spark, src, str(staged), 3)
+    live = tmp_path / "live"
+    live.mkdir()
+    files = sorted(os.listdir(staged))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for step in (files[:2], files[2:]):
+        for f in step:
+            os.link(staged / f, live / f)
+        stream = read_stream(spark, str(live), schema, max_files_per_trigger=1)
+        for q in ingest.start_ingest(stream, model, [], out, ck, trigger=None).values():
+            run_to_end(q)
+    want = sorted(tuple(r) for r in ingest.classified_posts(spark.read.parquet(src), model, []).collect())
+    got = sorted(tuple(r) for r in ingest.read_posts_output(spark, out).collect())
+    assert got == want
