@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kabar.llm.decontaminate import find_benchmark_items
 from kabar.llm.exact_dedup import find_exact_copies
+from kabar.llm.licenses import find_licenses
+from kabar.llm.secret_scan import FORMS, find_secrets, span_list
 from kabar.llm.simhash import find_near_copies
 from kabar.sources.tables import read_table
 
@@ -20,3 +23,21 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the id that stays of all documents with the same text."""
     found = find_exact_copies(read_table(spark, base, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it contains."""
+    return find_benchmark_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its counts of known credential forms and the places of all suspicious spans."""
+    found = find_secrets(read_table(spark, base, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(FORMS)]
+    known = F.filter("spans", lambda s: s["kind"] < len(FORMS))
+    return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every document that is or holds a known licence text or notice, with the licence."""
+    return find_licenses(read_table(spark, base, "documents"))
