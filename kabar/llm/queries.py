@@ -41,3 +41,6 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """Every document that is or holds a known licence text or notice, with the licence."""
     return find_licenses(read_table(spark, base, "documents"))
+
+
+repeated_passages = quality_scores = packed_sequences = main_text = repeated_lines = None
