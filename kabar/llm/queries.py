@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kabar.llm.decontaminate import find_benchmark_items
 from kabar.llm.exact_dedup import find_exact_copies
 from kabar.llm.licenses import find_licenses
+from kabar.llm.main_text import extract_main_text
+from kabar.llm.packing import pack_documents
 from kabar.llm.secret_scan import FORMS, find_secrets, span_list
 from kabar.llm.simhash import find_near_copies
 from kabar.sources.tables import read_table
@@ -43,4 +45,14 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
     return find_licenses(read_table(spark, base, "documents"))
 
 
-repeated_passages = quality_scores = packed_sequences = main_text = repeated_lines = None
+def main_text(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Every piece of every tokenised document with its place in a training sequence."""
+    return pack_documents(read_table(spark, base, "documents"))
+
+
+repeated_passages = quality_scores = repeated_lines = None
