@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kabar.llm.decontaminate import drop_contaminated
 from kabar.llm.exact_dedup import drop_exact_copies
+from kabar.llm.packing import pack_documents
+from kabar.llm.quality import drop_low_quality
 from kabar.llm.simhash import drop_near_copies
 from kabar.session import materialize
 from kabar.sources.tables import read_table
 
 
+def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that a classifier trained on the labelled ones finds bad."""
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+
+
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
     return drop_exact_copies(docs)
@@ -32,7 +39,18 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-STAGES = [("exact dedup", exact_dedup), ("near dedup", near_dedup), ("decontamination", decontamination)]
+def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise the documents and give every piece its place in a training sequence."""
+    return pack_documents(docs)
+
+
+STAGES = [
+    ("quality filter", quality_filter),
+    ("exact dedup", exact_dedup),
+    ("near dedup", near_dedup),
+    ("decontamination", decontamination),
+    ("packing", packing),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

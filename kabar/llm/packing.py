@@ -96,10 +96,16 @@ def configurations(sizes: np.ndarray, wanted: np.ndarray, capacity: int, rounds:
     return [(basis[:, j].astype(int), int(n)) for j, n in enumerate(uses) if n > 0]
 
 
-def plan_packing(counts: dict[int, int], capacity: int, groups: int = 40, large: float = 0.125) -> list[tuple[int, int, int, int, int]]:
+def plan_packing(counts: dict[int, int], capacity: int, groups: int = 100,
+                 large: tuple[float, ...] = (1 / 3, 0.4, 0.5)) -> tuple[int, list[tuple[int, int, int, int, int]]]:
+    """The plan of :func:`plan_for` with the fewest sequences over the given bounds of what is large."""
+    return min((plan_for(counts, capacity, groups, bound) for bound in large), key=lambda plan: plan[0])
+
+
+def plan_for(counts: dict[int, int], capacity: int, groups: int, large: float) -> tuple[int, list[tuple[int, int, int, int, int]]]:
     """Places for ``counts[length]`` pieces of every length up to ``capacity``.
 
-    Returns runs ``(length, first, sequence, each, offset)``: pieces ``first``,
+    Returns the number of sequences and runs ``(length, first, sequence, each, offset)``: pieces ``first``,
     ``first + 1``, ... of that length lie side by side from ``offset`` on,
     ``each`` to a sequence, in ``sequence`` and those that follow it.
 
@@ -182,7 +188,7 @@ def plan_packing(counts: dict[int, int], capacity: int, groups: int = 40, large:
                 leave(room - left * length, sequence, 1)
                 full = 1
             leave(room, sequence + full, n - full)
-    return runs
+    return sequences, runs
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
@@ -204,7 +210,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counted = materialize(counted.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))), "piece-counts")
     totals = {r[0]: r[1] for r in counted.groupBy("length").agg(F.sum("count")).collect()}
-    runs = np.array(sorted(plan_packing(totals, capacity)), np.int64).reshape(-1, 5)
+    runs = np.array(sorted(plan_packing(totals, capacity)[1]), np.int64).reshape(-1, 5)
     # One sorted number for each run, so that a piece finds its run by bisection.
     span = max(totals.values(), default=0) + 1
     starts = runs[:, 0] * span + runs[:, 1]

@@ -10,6 +10,7 @@ from kabar.llm.exact_dedup import find_exact_copies
 from kabar.llm.licenses import find_licenses
 from kabar.llm.main_text import extract_main_text
 from kabar.llm.packing import pack_documents
+from kabar.llm.quality import fit_quality, fold, score_quality
 from kabar.llm.secret_scan import FORMS, find_secrets, span_list
 from kabar.llm.simhash import find_near_copies
 from kabar.sources.tables import read_table
@@ -55,4 +56,12 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     return pack_documents(read_table(spark, base, "documents"))
 
 
-repeated_passages = quality_scores = repeated_lines = None
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality score; one fold of the documents is never trained on."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs, read_table(spark, base, "labels")))
+    return scored.select("doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"),
+                         F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+repeated_passages = repeated_lines = None
