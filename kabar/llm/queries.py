@@ -11,6 +11,7 @@ from kabar.llm.licenses import find_licenses
 from kabar.llm.main_text import extract_main_text
 from kabar.llm.packing import pack_documents
 from kabar.llm.quality import fit_quality, fold, score_quality
+from kabar.llm.repeated_passages import remove_repeated_passages
 from kabar.llm.secret_scan import FORMS, find_secrets, span_list
 from kabar.llm.simhash import find_near_copies
 from kabar.sources.tables import read_table
@@ -64,4 +65,10 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
                          F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
 
 
-repeated_passages = repeated_lines = None
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with what is left once passages of earlier documents are removed."""
+    found = remove_repeated_passages(read_table(spark, base, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+repeated_lines = None
