@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kabar.llm.decontaminate import find_benchmark_items
 from kabar.llm.exact_dedup import find_exact_copies
 from kabar.llm.licenses import find_licenses
+from kabar.llm.line_dedup import find_repeated_lines
 from kabar.llm.main_text import extract_main_text
 from kabar.llm.packing import pack_documents
 from kabar.llm.quality import fit_quality, fold, score_quality
@@ -71,4 +72,6 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-repeated_lines = None
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the numbers of its lines that repeat a line kept elsewhere."""
+    return find_repeated_lines(read_table(spark, base, "documents")).drop("row")
