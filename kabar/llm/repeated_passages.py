@@ -187,17 +187,19 @@ def _cut_runs(length: int):
         for batch in batches:
             out = [(m["bucket"], doc_id, m["start"], text[m["start"]:m["start"] + m["count"] + length - 1])
                    for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))) for m in marks]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                                             ["bucket", "doc_id", "start", "bytes"])
+            if out:
+                kinds = [pa.int64()] * 3 + [pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["bucket", "doc_id", "start", "bytes"])
     return cut
 
 
 def _compare_strings(length: int):
     """Strings of the asked runs that stand in a smaller document; all runs of a bucket come to one task."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
+        rows = pa.Table.from_batches(batches)
         texts = rows.column("bytes").to_pylist()
         sizes = np.array([len(t) for t in texts])
         _, whole = buckets(np.frombuffer(b"".join(texts), np.uint8), length)
