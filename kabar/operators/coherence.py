@@ -15,7 +15,7 @@ and the token at position ``p`` lies in the windows starting in
 ``[max(0, p - s + 1), min(p, n_windows - 1)]``.  The windows containing a word
 are therefore a union of intervals, merged per document and word; a pair's
 count is the total overlap of the two words' interval lists.  Only the pairs
-listed by the topics are joined (a bounded, broadcast list), so nothing emits
+listed by the topics are joined (a bounded list), so nothing emits
 every pair of words inside a window.
 """
 
@@ -43,7 +43,7 @@ def _occurrences(docs: DataFrame, terms: DataFrame, doc: str, group: list[str])
     """Positions of the given terms in every document, with the document length."""
     exploded = docs.select(*group, doc, F.size("tokens").alias("_len"),
                            F.posexplode("tokens").alias("_pos", "term"))
-    return exploded.join(F.broadcast(terms), on=[*group, "term"], how="left_semi")
+    return exploded.join(terms, on=[*group, "term"], how="left_semi")
 
 
 def window_memberships(docs: DataFrame, terms: DataFrame, size: int | None,
@@ -108,7 +108,7 @@ def cooccurrence_counts(docs: DataFrame, pairs: DataFrame, size: int | None, doc
     # Memberships feed three aggregates and joins; write them once.
     member = materialize(window_memberships(docs, terms, size, doc, tuple(group)), "memberships")
     singles = member.groupBy(*group, "term").agg(F.sum(_covered(F.col("runs"))).alias("n_term"))
-    left = member.withColumnRenamed("term", "a").join(F.broadcast(pairs), on=[*group, "a"]) \
+    left = member.withColumnRenamed("term", "a").join(pairs, on=[*group, "a"]) \
                  .select(*group, doc, "a", "b", F.col("runs").alias("ra"))
     right = member.select(*group, doc, F.col("term").alias("b"), F.col("runs").alias("rb"))
     both = left.join(right, on=[*group, doc, "b"]).groupBy(*group, "a", "b").agg(
@@ -143,7 +143,7 @@ def _probabilities(top: DataFrame, docs: DataFrame, size: int | None, keys: list
          .join(present.select(*group, F.col("term").alias("b"), F.col("n_term").alias("nb")), [*group, "b"])
          .join(both, on=[*group, "a", "b"], how="left"))
     if group:
-        g = g.join(F.broadcast(total), on=group)
+        g = g.join(total, on=group)
     else:
         g = g.withColumn("total", F.lit(total.first()[0] if total.count() else 0))
     tot = F.col("total").cast("double")

@@ -18,23 +18,6 @@ from kabar.functions.text import tokenize
 from kabar.session import materialize
 
 
-# Lookup tables (dictionaries, term statistics) up to this many rows are broadcast.
-MAX_BROADCAST_LOOKUP = 5_000_000
-
-
-def lookup_join(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner",
-                max_rows: int = MAX_BROADCAST_LOOKUP) -> DataFrame:
-    """Join ``df`` to a table keyed by ``on``, broadcasting the table when it is small.
-
-    The size is counted first; a larger table is joined by a shuffle, where
-    adaptive execution splits the partitions of hot keys (one term can hold a
-    large share of all rows) across several tasks.
-    """
-    if table.limit(max_rows + 1).count() <= max_rows:
-        table = F.broadcast(table)
-    return df.join(table, on=list(on), how=how)
-
-
 def add_doc_ids(df: DataFrame, name: str = "doc_id", freeze: bool = True) -> DataFrame:
     """Give every row a unique id and (by default) write the result to scratch space.
 
@@ -96,5 +79,5 @@ def bag_of_words(corpus: DataFrame, dictionary: DataFrame, by: Sequence[str] = (
     """One row per document and distinct term: ``*by, doc, *keep, term_id, n``."""
     counted = (corpus.select(*by, doc, *keep, F.explode("tokens").alias("term"))
                .groupBy(*by, doc, *keep, "term").agg(F.count(F.lit(1)).alias("n")))
-    return lookup_join(counted, dictionary.select(*by, "term", "term_id"), [*by, "term"]) \
+    return counted.join(dictionary.select(*by, "term", "term_id"), [*by, "term"]) \
         .select(*by, doc, *keep, "term_id", "n")

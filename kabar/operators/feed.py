@@ -11,16 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kabar.functions import text as tx
 from kabar.functions.time import parse_post_time
 from kabar.operators.counts import keyword_mentions
 from kabar.schemas import FEED_MESSAGE
 
-CORRUPT = "_corrupt_record"
-_MESSAGE_WITH_CORRUPT = T.StructType(FEED_MESSAGE.fields + [T.StructField(CORRUPT, T.StringType())])
-
 # Reasons a message cannot become a stored post, checked in this order.
 REJECT_REASONS = ("bad_json", "not_a_post", "bad_time", "no_text", "bad_user")
 
@@ -28,15 +24,15 @@ REJECT_REASONS = ("bad_json", "not_a_post", "bad_time", "no_text", "bad_user")
 def decode_messages(df: DataFrame, col: str = "payload", keep: Sequence[str] = ("feed_offset",)) -> DataFrame:
     """Parse the JSON payload with the declared message schema into column ``m``.
 
-    ``bad_json`` is true when the payload is not one JSON object.
+    ``bad_json`` is true when the payload is not exactly one JSON object. A field
+    whose value has another type than declared reads as null.
     """
-    m = F.from_json(col, _MESSAGE_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT})
-    one_object = F.trim(F.col(col)).rlike(r"(?s)^\{.*\}$")
-    return df.select(*keep, m.alias("m"), one_object.alias("_one_object")).select(
-        *keep, "m",
-        (F.col("m").isNull() | F.col(f"m.{CORRUPT}").isNotNull()
-         | ~F.coalesce(F.col("_one_object"), F.lit(False))).alias("bad_json"),
-    )
+    # As the only element of a list, trailing text or a second object shows up.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]")))
+    parsed = df.select(*keep, F.from_json(col, FEED_MESSAGE).alias("m"), listed.alias("_listed"))
+    first = F.schema_of_variant(F.try_variant_get("_listed", "$[0]", "variant"))
+    one_object = first.startswith("OBJECT") & F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    return parsed.select(*keep, "m", (~F.coalesce(one_object, F.lit(False))).alias("bad_json"))
 
 
 def chosen_text(m: str = "m") -> Column:

@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 from kabar.operators.coherence import asymmetric_prior
 
-MAX_TERMS = 4_000_000
-
 
 def doc_prior(alpha: str | float, k: int) -> list[float]:
     """Document-topic prior vector for ``k`` topics."""
@@ -51,15 +49,9 @@ def term_prior(beta: str | float, k: int) -> float:
     return float(beta)
 
 
-def vocabulary(dictionary: DataFrame, limit: int = MAX_TERMS) -> list[str]:
+def vocabulary(dictionary: DataFrame) -> list[str]:
     """Terms of one dictionary in ``term_id`` order (ids run 0..V-1)."""
-    rows = dictionary.select("term_id", "term").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"vocabulary above {limit} terms; prune the dictionary first")
-    terms = [None] * len(rows)
-    for term_id, term in rows:
-        terms[term_id] = term
-    return terms
+    return [r[0] for r in dictionary.select("term", "term_id").orderBy("term_id").collect()]
 
 
 def corpus_vectors(corpus: DataFrame, terms: Sequence[str], tokens: str = "tokens",

@@ -32,12 +32,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabar.functions.text import normalize_training_sql
-from kabar.operators.corpus import lookup_join
 from kabar.operators.counts import SENTIMENT_CODES
 
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MODEL_INPUT = "text"
-MAX_VOCABULARY = 1 << 24
+# The largest size that CountVectorizer takes, so that no term is left out.
+MAX_VOCABULARY = (1 << 31) - 1
 
 
 # --------------------------------------------------------------------------
@@ -79,7 +79,7 @@ def tfidf_table(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
           .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
     df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(1.0 + n_docs)) / (F.col("df") + 1)) + 1
-    raw = lookup_join(tf, df_t, ["term"]).select(id_col, "term", (F.col("tf") * idf).alias("w"))
+    raw = tf.join(df_t, ["term"]).select(id_col, "term", (F.col("tf") * idf).alias("w"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
     return raw.select(id_col, "term", F.try_divide(F.col("w"), norm).alias("weight"))
 

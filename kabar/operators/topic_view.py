@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kabar.operators.corpus import lookup_join
 
 # Topic counts above this are refused by the pairwise distance table.
 MAX_TOPICS = 1_000
@@ -50,7 +49,7 @@ def word_topics(doc_terms: DataFrame, theta: DataFrame, phi: DataFrame, doc: str
     ``doc_terms`` has ``doc, *keep, term`` (one row per distinct term).
     share = theta[d,t] phi[t,w] / sum over topics of the same product.
     """
-    x = lookup_join(doc_terms, phi.select("topic", "term", "weight"), ["term"]) \
+    x = doc_terms.join(phi.select("topic", "term", "weight"), ["term"]) \
         .join(theta.select(doc, "topic", "prob"), on=[doc, "topic"])
     x = x.withColumn("_p", F.col("prob") * F.col("weight"))
     total = F.sum("_p").over(Window.partitionBy(doc, "term"))
@@ -71,14 +70,14 @@ def topic_prevalence(theta: DataFrame, doc_lengths: DataFrame, doc: str = "doc_i
         total = doc_lengths.agg(F.sum("length").cast("double")).first()[0]
         return per_topic.select("topic", F.try_divide(F.col("_m"), F.lit(total)).alias("prevalence"))
     totals = doc_lengths.groupBy(*keys).agg(F.sum("length").cast("double").alias("_total"))
-    return per_topic.join(F.broadcast(totals), on=keys).select(
+    return per_topic.join(totals, on=keys).select(
         *keys, "topic", F.try_divide(F.col("_m"), F.col("_total")).alias("prevalence"))
 
 
 def term_marginals(phi: DataFrame, prevalence: DataFrame, model_cols: tuple[str, ...] = ()) -> DataFrame:
     """``*model_cols, term, topic, weight, pt, pw, q`` per term and topic (k rows per term)."""
     keys = list(model_cols)
-    x = phi.join(F.broadcast(prevalence.withColumnRenamed("prevalence", "pt")), on=[*keys, "topic"])
+    x = phi.join(prevalence.withColumnRenamed("prevalence", "pt"), on=[*keys, "topic"])
     per_term = Window.partitionBy(*keys, "term")
     return x.select(*keys, "term", "topic", "weight", "pt",
                     F.sum(F.col("pt") * F.col("weight")).over(per_term).alias("pw"),

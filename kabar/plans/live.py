@@ -8,6 +8,7 @@ Passing the same ``out_dir`` again resumes from the checkpoints.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,15 +77,19 @@ def sentiment_history(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def ingest_post_feed(spark: SparkSession, base: str, out_dir: str | None = None,
-                     model_path: str | None = None, table: str | None = "stored_posts") -> DataFrame:
+                     model_path: str | None = None, table: str | None = None) -> DataFrame:
     """Whole live ingest of the raw feed into stored posts (plus quarantine and lines).
 
-    The posts folder is registered as catalog ``table`` unless the catalog
-    already has it; results are read back through the sink's commit log.
+    Posts are appended to the catalog ``table``, which is created over a folder
+    below ``out_dir`` if the catalog lacks it; without a name, each feed folder
+    has a table of its own. Outputs and checkpoints stay beside the posts of the
+    table, so a later run goes on where the last one ended. Returns all posts of
+    the table, read through the sink's commit log.
     """
-    root = out_dir or scratch_path(spark, "ingest_post_feed")
-    if table:
-        ingest.ensure_posts_table(spark, table, os.path.join(root, "out", "posts"))
+    table = table or f"stored_posts_{hashlib.sha256(base.encode()).hexdigest()[:12]}"
+    posts = ingest.posts_table_folder(spark, table)
+    root = posts.removesuffix("/out/posts") if posts else out_dir or scratch_path(spark, "ingest_post_feed")
+    ingest.ensure_posts_table(spark, table, os.path.join(root, "out", "posts"))
     model = sentiment_model(spark, base, model_path)
     words = stop_word_list(spark, base, "id")
     messages = table_stream(spark, base, "post_feed")
@@ -92,6 +97,7 @@ def ingest_post_feed(spark: SparkSession, base: str, out_dir: str | None = None,
                                   os.path.join(root, "checkpoints"), trigger=None)
     for q in queries.values():
         run_to_end(q)
+    spark.catalog.refreshTable(table)
     return ingest.read_posts_output(spark, os.path.join(root, "out"))
 
 

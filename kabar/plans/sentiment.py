@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kabar.functions import text as tx
 from kabar.operators import sentiment as st
 from kabar.session import scratch_path
+from kabar.sources.streams import path_exists
 from kabar.sources.tables import read_table, stop_word_list
 
 SPLIT_SEED = 42
@@ -65,7 +66,7 @@ def train_sentiment_classifier(spark: SparkSession, base: str, model_dir: str |
 
 def sentiment_model(spark: SparkSession, base: str, model_path: str | None = None) -> PipelineModel:
     """A saved model when ``model_path`` holds one, else one trained on the labelled posts."""
-    if model_path and os.path.exists(model_path):
+    if model_path and path_exists(spark, model_path):
         return st.load_model(model_path)
     model, _ = train_classifier(spark, base)
     if model_path:

@@ -78,7 +78,9 @@ def fit_settings(spark: SparkSession, corpora: DataFrame, dictionary: DataFrame,
              settings: Iterable[tuple[str, int, str, str]], n: int, workers: int | None = None,
              on_model=None) -> DataFrame:
     """Fit every (segment, topics, alpha, beta) setting; return their top-n term tables."""
-    settings = list(settings)
+    # A segment without terms has nothing to fit and takes no part.
+    known = {r[0] for r in dictionary.select("segment").distinct().collect()}
+    settings = [s for s in settings if s[0] in known]
     workers = workers or max(1, min(8, spark.sparkContext.defaultParallelism))
     data = {seg: SegmentData(corpora, dictionary, seg) for seg in sorted({s[0] for s in settings})}
 
@@ -128,8 +130,8 @@ def topics_by_sentiment(spark: SparkSession, base: str) -> DataFrame:
     scores = cv.groupBy("segment").agg(F.first("model").alias("coherence"))
     docs = corpora.groupBy("segment").agg(F.count(F.lit(1)).alias("docs"))
     terms = dictionary.groupBy("segment").agg(F.count(F.lit(1)).alias("terms"))
-    return docs.join(terms, "segment").join(scores, "segment", "left") \
-               .select("segment", "docs", "terms", "coherence")
+    return docs.join(terms, "segment", "left").join(scores, "segment", "left") \
+               .select("segment", "docs", F.coalesce("terms", F.lit(0)).alias("terms"), "coherence")
 
 
 def fit_lda(spark: SparkSession, base: str, k: int = BASE_TOPICS, alpha: str = "asymmetric",

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from kabar.session import table_path
 
-# Largest parameter list (stop words) that is inlined into expressions.
-MAX_INLINE_WORDS = 100_000
-
 # Extra words dropped from English paper tokens besides the stop list.
 PAPER_EXTRA_STOP_WORDS = ["from", "subject", "re", "edu", "use"]
 
@@ -33,16 +30,9 @@ def clean_stop_words(stop_words: DataFrame, lang: str | None) -> DataFrame:
             .distinct())
 
 
-def collect_words(words: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str]:
-    """Bring a one-column word list to the driver, refusing lists above ``limit``.
-
-    Stop lists are bounded by a language's vocabulary of function words; the
-    check keeps an unexpectedly large table from being inlined.
-    """
-    rows = words.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"word list has more than {limit} entries; filter it with a join instead")
-    return sorted(r[0] for r in rows)
+def collect_words(words: DataFrame) -> list[str]:
+    """A one-column word list in order; stop lists are bounded by a language's function words."""
+    return sorted(r[0] for r in words.collect())
 
 
 def stop_word_list(spark: SparkSession, base: str, lang: str,

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kabar.operators import feed
@@ -48,6 +49,14 @@ def ensure_posts_table(spark: SparkSession, name: str, location: str) -> None:
               f"PARTITIONED BY (sentiment) LOCATION '{location}'")
 
 
+def posts_table_folder(spark: SparkSession, name: str) -> str | None:
+    """Where the posts of an existing catalog table lie, or null without such a table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").first()
+    return about["data_type"]
+
+
 def start_ingest(messages: DataFrame, model: PipelineModel, stop_words: Sequence[str], out_dir: str,
                  checkpoint_dir: str, trigger: str | None = "5 seconds") -> dict[str, StreamingQuery]:
     """Start the posts, quarantine and clean-line queries over one message stream."""

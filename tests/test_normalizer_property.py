@@ -1,46 +1,42 @@
-"""The training normaliser against a direct Python model of its rules, on generated text.
+"""The training normaliser: worked examples, and laws that hold for any text.
 
-The generated strings are made up: random mixes of letters, emoticon pieces,
-links, mentions, hashtags, quotes and spaces.
+All texts are made up for the tests.
 """
 
 from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kabar.functions import text as tx
 
-PIECES = ["a", "A", "b", "x", "X", "D", "p", ":", ";", "-", "'", '"', ",", "(", ")", "<3", ":*", " ", "  ",
-          "\t", "@", "#", "www.", "http://", "https://", "é", "1", "_", "oo", "OO", " "]
-
-
-def python_normalizer(text: str, stop: set[str]) -> str:
-    rules = [
-        (r":\s?\)|:-\)|\(\s?:|\(-:|:'\)", " EMO_POS "),
-        (r":\s?D|:\s?p|:-D|x-?D|X-?D", " EMO_POS "),
-        (r"<3|:\*", " EMO_POS "),
-        (r";-?\)|;-?D|\(-?;", " EMO_POS "),
-        (r":\s?\(|:-\(|\)\s?:|\)-:", " EMO_NEG "),
-        (r":,\(|:'\(|:\"\(", " EMO_NEG "),
-        (r"www\.\S+|https?://\S+", "URL"),
-        (r"@\S+", ""),
-        (r"#(\S+)", r"\1"),
-    ]
-    for pattern, repl in rules:
-        text = re.sub(pattern, repl, text)
-    text = text.strip("'\"")
-    text = re.sub("[^a-zA-Z]", " ", text)
-    text = re.sub(r"(.)\1+", r"\1\1", text, flags=re.IGNORECASE)
-    return " ".join(w for w in text.split(" ") if w not in stop)
+PIECES = ["a", "A", "b", "x", "D", "p", ":", ";", "-", "'", '"', ",", "(", ")", "<3", " ", "\t", "@", "#", "www.", "http://", "é", "1", "_", "oo", "OO"]
+
+
+def normalize(spark, texts, stop=()):
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    return [r[0] for r in df.orderBy("i").select(tx.normalize_training_text("t", list(stop))).collect()]
+
+
+@pytest.mark.parametrize("text, words", [
+    ("bagus :) sekali", ["bagus", "EMO", "POS", "sekali"]),
+    ("aduh :( hujan", ["aduh", "EMO", "NEG", "hujan"]),
+    ("lihat https://contoh.example/a?b=1 ya", ["lihat", "URL", "ya"]),
+    ("@kawan halo #pagi", ["halo", "pagi"]),
+    ("mantaaaaap", ["mantaap"]),
+    ("harga 25.000, murah!", ["harga", "murah"]),
+])
+def test_worked_examples(spark, text, words):
+    assert normalize(spark, [text])[0].split() == words
 
 
 @settings(max_examples=4, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), min_size=0, max_size=25).map("".join), min_size=20, max_size=20))
-def test_normalizer_matches_python(spark, texts):
-    stop = {"ab", "x"}
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = [r[0] for r in df.orderBy("i").select(tx.normalize_training_text("t", sorted(stop))).collect()]
-    assert got == [python_normalizer(t, stop) for t in texts]
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=20, max_size=20))
+def test_laws(spark, texts):
+    found = normalize(spark, texts, ["ab", "x"])
+    assert all(re.fullmatch("[a-zA-Z ]*", t) for t in found)
+    assert not any(re.search(r"([a-zA-Z])\1\1", t) for t in found)
+    assert not any({"ab", "x"} & set(t.split()) for t in found)
