@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabar.functions import text as tx
@@ -128,3 +128,18 @@ def enrich_posts(accepted: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         tx.strip_non_ascii("user_location").alias("user_location"),
         tx.strip_non_ascii("user_description").alias("user_description"),
     )
+
+
+def trending_hashtags(posts: DataFrame, top: int) -> DataFrame:
+    """Per UTC day, the ``top`` hashtags by the rise of their posts over the day before.
+
+    A post that was delivered several times counts once, as first delivered.
+    """
+    once = posts.groupBy("post_id").agg(F.min_by(F.struct("created_at", "text"), "feed_offset").alias("post"))
+    tags = F.array_distinct(F.regexp_extract_all(F.lower("post.text"), F.lit(r"#([\p{L}\p{Nd}_]+)"), F.lit(1)))
+    daily = once.select(F.to_date("post.created_at").alias("day"), F.explode(tags).alias("tag")).groupBy("day", "tag").agg(F.count("*").alias("posts"))
+    earlier = Window.partitionBy("tag").orderBy("day")
+    before = F.when(F.lag("day").over(earlier) == F.date_sub("day", 1), F.lag("posts").over(earlier)).otherwise(0)
+    risen = daily.withColumn("rise", F.col("posts") - before)
+    order = Window.partitionBy("day").orderBy(F.desc("rise"), F.desc("posts"), "tag")
+    return risen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select("day", "rank", "tag", "posts", "rise")

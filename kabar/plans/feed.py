@@ -67,3 +67,8 @@ def clean_lines(spark: SparkSession, base: str) -> DataFrame:
     """Clean text of every accepted post, as the lines handed to word counting."""
     words = stop_word_list(spark, base, "id")
     return accepted_posts(spark, base).select(feed.clean_text("text", words).alias("value"))
+
+
+def trending_hashtags(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """The hashtags of each day that gained most posts over the day before."""
+    return feed.trending_hashtags(accepted_posts(spark, base), top)

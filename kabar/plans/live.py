@@ -83,7 +83,7 @@ def ingest_post_feed(spark: SparkSession, base: str, out_dir: str | None = None,
     Posts are appended to the catalog ``table``, which is created over a folder
     below ``out_dir`` if the catalog lacks it; without a name, each feed folder
     has a table of its own. Outputs and checkpoints stay beside the posts of the
-    table, so a later run goes on where the last one ended. Returns all posts of
+    table, so a later run over the same feed folder takes only what is new in it. Returns all posts of
     the table, read through the sink's commit log.
     """
     table = table or f"stored_posts_{hashlib.sha256(base.encode()).hexdigest()[:12]}"

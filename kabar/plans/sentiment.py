@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from kabar.functions import text as tx
 from kabar.operators import sentiment as st
@@ -79,3 +80,11 @@ def predict_sentiment(spark: SparkSession, base: str, model_path: str | None = N
     model = sentiment_model(spark, base, model_path)
     posts = read_table(spark, base, "post_archive").select("post_id", "raw_text")
     return st.predict(model, posts, text="raw_text", keep=["post_id", "raw_text"]).drop("predicted_code")
+
+
+def sentiment_model_shift(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """How many stored posts a newly trained classifier moves from each class to each class."""
+    posts = read_table(spark, base, "post_archive").select("raw_text", F.col("sentiment").alias("stored"))
+    moved = st.predict(sentiment_model(spark, base, model_path), posts, text="raw_text", keep=["stored"])
+    counts = moved.groupBy("stored", F.col("sentiment").alias("predicted")).agg(F.count("*").alias("posts"))
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("stored")))
