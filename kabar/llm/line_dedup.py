@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -52,25 +53,59 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("normal", F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))).drop("text")
 
 
-def _near_lines(distinct: DataFrame, radius: int) -> DataFrame:
-    """Pairs ``(a, b)`` of line keys whose fingerprints differ in at most ``radius`` bits.
+def _buckets(distinct: DataFrame, radius: int) -> DataFrame:
+    """Lines that share a bucket with another line, with the bucket's most repeated line as ``hub``.
 
-    Two such fingerprints agree in at least two of ``radius + 2`` blocks. Each
-    pair is made only in the first two blocks in which it agrees.
+    Two fingerprints within ``radius`` bits agree in at least two of
+    ``radius + 2`` blocks, and each pair of blocks gives a line one bucket.
     """
     cuts = [round(i * 64 / (radius + 2)) for i in range(radius + 3)]
-    masks = [(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])]
+    masks = [x | y for x, y in combinations([(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])], 2)]
     masks = [F.lit(m - 2**64 if m >= 2**63 else m).cast("bigint") for m in masks]
-    bands = list(combinations(range(radius + 2), 2))
-    keyed = distinct.select("key", "fingerprint", "words", F.explode(F.array(*[
-        F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(masks[i].bitwiseOR(masks[j]))) for n, (i, j) in enumerate(bands)])).alias("bucket"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    first = F.coalesce(*[F.when(differ.bitwiseAND(masks[i].bitwiseOR(masks[j])) == 0, F.xxhash64(
-        F.lit(n), F.col("a.fingerprint").bitwiseAND(masks[i].bitwiseOR(masks[j])))) for n, (i, j) in enumerate(bands)])
-    near = ((F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.key") < F.col("b.key")) & (F.bit_count(differ) <= radius)
-            & (F.least("a.words", "b.words") * 2 >= F.greatest("a.words", "b.words")) & (first == F.col("a.bucket")))
-    return a.join(b, near).select(F.col("a.key").alias("a"), F.col("b.key").alias("b"))
+    line = F.struct("copies", "key", "fingerprint", "words")
+    keyed = distinct.select(line.alias("line"), F.explode(F.array(*[
+        F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(m)) for n, m in enumerate(masks)])).alias("bucket"))
+    hubs = keyed.groupBy("bucket").agg(F.max("line").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return keyed.join(hubs, "bucket")
+
+
+def _near(a: str, b: str, radius: int) -> Column:
+    """Whether two lines' fingerprints are within the radius and neither has over twice the other's words."""
+    return ((F.bit_count(F.col(f"{a}.fingerprint").bitwiseXOR(F.col(f"{b}.fingerprint"))) <= radius)
+            & (F.least(f"{a}.words", f"{b}.words") * 2 >= F.greatest(f"{a}.words", f"{b}.words")))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often and wherever it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Both texts of a pair without the characters they share at the start, written backwards."""
+    x, y = pair["x"], pair["y"]
+
+    def shared(shorter: Column) -> Column:
+        # Steps of 2**30, ..., 2, 1 characters, each taken if both texts agree on it.
+        steps = F.transform(F.sequence(F.lit(30), F.lit(0)), lambda k: F.call_function("shiftleft", F.lit(1), k))
+        return F.aggregate(F.filter(steps, lambda k: k <= shorter), F.lit(0), lambda at, k: F.when(
+            (at + k <= shorter) & (F.substring(x, at + 1, k) == F.substring(y, at + 1, k)), at + k).otherwise(at))
+
+    return _with(_with(F.least(F.length(x), F.length(y)), shared), lambda at: F.struct(
+        *[F.reverse(F.substring(t, at + 1, F.length(t))).alias(name) for name, t in (("x", x), ("y", y))]))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose edit distance is at most ``1 - similarity`` of the longer line.
+
+    What both lines have in common at their start and end doesn't count towards
+    the distance and is cut off first.
+    """
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("normal").alias("x")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("normal").alias("y")), "b"))
+    most = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - similarity) + 1e-9).cast("int")
+    distance = _with(F.struct("x", "y"), lambda whole: _with(_without_common_start(whole), lambda ends: _with(
+        _without_common_start(ends), lambda rest: F.call_function("levenshtein", rest["x"], rest["y"], most))))
+    return both.filter(distance >= 0).select("a", "b")
 
 
 def find_repeated_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -94,19 +129,26 @@ def find_repeated_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.
         "doc_id", "row", "line", F.when(F.col("normal") != "", F.xxhash64("normal")).alias("key"), F.size("split").alias("words"),
         F.when(F.size("split") >= least_words, simhash(F.col("split"))).alias("fingerprint")), "lines")
     distinct = materialize(lines.filter("key is not null").groupBy("key", "fingerprint", "words")
-                           .agg(F.min(F.struct("doc_id", "row", "line")).alias("first")), "distinct-lines")
-    pairs = materialize(_near_lines(distinct.filter("fingerprint is not null"), radius), "near-lines")
-
-    asked = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = (_lines(docs).select(F.xxhash64("normal").alias("key"), "normal").join(asked, F.col("key") == F.col("a"), "left_semi")
-             .groupBy("key").agg(F.first("normal").alias("normal")))
-    texts = materialize(texts, "near-line-texts")
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("normal").alias("x")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("normal").alias("y")), "b"))
-    most = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - similarity) + 1e-9).cast("int")
-    links = both.filter(F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0)
-
-    groups = connected_components(links.select("a", "b"), "a", "b").withColumnRenamed("node", "key")
+                           .agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies")), "distinct-lines")
+    shared = materialize(_buckets(distinct.filter("fingerprint is not null"), radius), "line-buckets")
+    asked = shared.select(F.col("line.key").alias("asked")).distinct()
+    texts = materialize(_lines(docs).select(F.xxhash64("normal").alias("key"), "normal").join(asked, F.col("key") == F.col("asked"), "left_semi")
+                        .groupBy("key").agg(F.first("normal").alias("normal")), "near-line-texts")
+
+    # Most near lines are near the most repeated one of a bucket. Only pairs that these links leave apart are compared with each other.
+    to_hub = (shared.filter(_near("line", "hub", radius) & (F.col("line.key") != F.col("hub.key")))
+              .select(F.least("line.key", "hub.key").alias("a"), F.greatest("line.key", "hub.key").alias("b")).distinct())
+    links = materialize(_similar(to_hub, texts, similarity), "hub-links")
+    joined = connected_components(links, "a", "b")
+    known = shared.select("bucket", "line").join(joined, F.col("line.key") == F.col("node"), "left").select(
+        "bucket", "line", F.coalesce("component", "line.key").alias("component"))
+    a, b = known.alias("a"), known.alias("b")
+    apart = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.line.key") < F.col("b.line.key"))
+                   & (F.col("a.component") != F.col("b.component")) & _near("a.line", "b.line", radius))
+    apart = apart.select(F.col("a.line.key").alias("a"), F.col("b.line.key").alias("b")).distinct()
+    links = links.union(_similar(apart, texts, similarity))
+
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
     grouped = distinct.select("key", "first").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     known = grouped.join(stays, "component").select("key", "stays")
