@@ -11,39 +11,61 @@ from pyspark.sql import functions as F
 from kabar.llm.components import connected_components
 from kabar.session import materialize
 
-#: The lowest bit of each byte of a 64-bit number.
-LOW_BITS = 0x0101010101010101
+#: The lowest bit of each byte and of each second byte of a 64-bit number.
+LOW_BITS, WIDE_BITS = 0x0101010101010101, 0x0001000100010001
 #: Words whose bits are counted in one byte for each bit.
 BLOCK = 127
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often and wherever it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def simhash(words: Column) -> Column:
     """The 64-bit SimHash of an array of words, as built-in expressions.
 
     Eight numbers count all 64 bits at once, one byte for each bit, over blocks
-    of at most 127 words, so that no count reaches the sign; the blocks' counts are then added up.
+    of at most 127 words, so that no count reaches the sign. Byte ``b`` of number
+    ``j`` counts bit ``8 * b + j``. The counts of one block are compared with half
+    the words eight at a time; those of several blocks are added up bit by bit.
     """
-    def count(block: Column) -> Column:
-        zero = F.struct(*[F.lit(0).cast("bigint").alias(f"c{j}") for j in range(8)])
-        summed = F.aggregate(block, zero, lambda s, h: F.struct(*[
-            (s[f"c{j}"] + F.shiftrightunsigned(h, j).bitwiseAND(F.lit(LOW_BITS))).alias(f"c{j}") for j in range(8)]))
-        return F.get(F.transform(F.array(summed), lambda s: F.array(*[s[f"c{j}"] for j in range(8)])), F.lit(0))
+    zero = F.lit(0).cast("bigint")
 
-    def bits(known: Column) -> Column:
+    def count(j: int) -> Callable[[Column, Column], Column]:
+        return lambda s, h: s + (F.shiftrightunsigned(h, j) if j else h).bitwiseAND(F.lit(LOW_BITS))
+
+    def counts(block: Column) -> Column:
+        return F.array(*[F.aggregate(block, zero, count(j)) for j in range(8)])
+
+    def one_block(known: Column) -> Column:
+        # A count over half the words carries into the eighth bit once 127 less that half is added.
+        found = zero
+        for j in range(8):
+            for odd in range(2):
+                lanes = F.shiftrightunsigned(F.get(known["counts"], F.lit(j)), 8 * odd).bitwiseAND(F.lit(255 * WIDE_BITS))
+                over = F.shiftrightunsigned(lanes + known["rest"], 7).bitwiseAND(F.lit(WIDE_BITS))
+                found = found.bitwiseOR(F.shiftleft(over, 8 * odd + j))
+        return found
+
+    def several_blocks(known: Column) -> Column:
         def ones(bit: Column) -> Column:
             shift = (F.floor(bit / 8) * 8).cast("int")
-            return F.aggregate(known["blocks"], F.lit(0).cast("bigint"), lambda s, b: s + F.call_function(
+            return F.aggregate(known["blocks"], zero, lambda s, b: s + F.call_function(
                 "shiftrightunsigned", F.get(b, bit % 8), shift).bitwiseAND(F.lit(255)))
 
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda f, bit: F.when(
+        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), zero, lambda f, bit: F.when(
             ones(bit) * 2 > known["n"], f.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).otherwise(f))
 
     def whole(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes), F.lit(BLOCK))
-        blocks = F.transform(starts, lambda i: count(F.slice(hashes, i, BLOCK)))
-        return F.get(F.transform(F.array(F.struct(blocks.alias("blocks"), F.size(hashes).alias("n"))), bits), F.lit(0))
+        n = F.size(hashes)
+        rest = (F.lit(BLOCK) - F.shiftright(n, 1)).cast("bigint") * F.lit(WIDE_BITS)
+        starts = F.sequence(F.lit(1), n, F.lit(BLOCK))
+        blocks = F.transform(starts, lambda i: counts(F.slice(hashes, i, BLOCK)))
+        return F.when(n <= BLOCK, _with(F.struct(counts(hashes).alias("counts"), rest.alias("rest")), one_block)).otherwise(
+            _with(F.struct(blocks.alias("blocks"), n.alias("n")), several_blocks))
 
-    return F.get(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), whole), F.lit(0))
+    return _with(F.transform(words, lambda w: F.xxhash64(w)), whole)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,7 +76,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(distinct: DataFrame, radius: int) -> DataFrame:
-    """Lines that share a bucket with another line, with the bucket's most repeated line as ``hub``.
+    """Lines that share a bucket with another line: ``bucket``, ``key``, ``fingerprint`` and ``hub``, the bucket's most repeated line.
 
     Two fingerprints within ``radius`` bits agree in at least two of
     ``radius + 2`` blocks, and each pair of blocks gives a line one bucket.
@@ -62,22 +84,35 @@ def _buckets(distinct: DataFrame, radius: int) -> DataFrame:
     cuts = [round(i * 64 / (radius + 2)) for i in range(radius + 3)]
     masks = [x | y for x, y in combinations([(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])], 2)]
     masks = [F.lit(m - 2**64 if m >= 2**63 else m).cast("bigint") for m in masks]
-    line = F.struct("copies", "key", "fingerprint", "words")
-    keyed = distinct.select(line.alias("line"), F.explode(F.array(*[
-        F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(m)) for n, m in enumerate(masks)])).alias("bucket"))
-    hubs = keyed.groupBy("bucket").agg(F.max("line").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return keyed.join(hubs, "bucket")
+    bucket = F.explode(F.array(*[F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(m)) for n, m in enumerate(masks)])).alias("bucket")
+    hubs = (distinct.select(bucket, "key", "copies").groupBy("bucket")
+            .agg(F.max_by("key", "copies").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    return distinct.select(bucket, "key", "fingerprint").join(hubs, "bucket")
 
 
-def _near(a: str, b: str, radius: int) -> Column:
-    """Whether two lines' fingerprints are within the radius and neither has over twice the other's words."""
-    return ((F.bit_count(F.col(f"{a}.fingerprint").bitwiseXOR(F.col(f"{b}.fingerprint"))) <= radius)
-            & (F.least(f"{a}.words", f"{b}.words") * 2 >= F.greatest(f"{a}.words", f"{b}.words")))
+def _within(a: str, b: str, radius: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= radius
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often and wherever it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+    """Each pair of lines once, the smaller key as ``a``."""
+    return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _apart(shared: DataFrame, links: DataFrame, radius: int) -> DataFrame:
+    """Pairs of near fingerprints that ``links`` leave in different groups.
+
+    In each bucket only the lines outside the hub's group are compared with the
+    others, so a large group of near lines is never compared with itself.
+    """
+    groups = connected_components(links, "a", "b")
+    known = materialize(shared.join(groups, F.col("key") == F.col("node"), "left").select(
+        "bucket", "key", "fingerprint", "hub", F.coalesce("component", "key").alias("component")), "line-groups")
+    hubs = known.filter("key = hub").select("bucket", F.col("component").alias("main"))
+    others = known.join(hubs, "bucket", "left").filter("main is null or component != main").select(
+        "bucket", F.col("key").alias("other"), F.col("fingerprint").alias("other_print"), F.col("component").alias("other_component"))
+    return _pairs(others.join(known, "bucket").filter((F.col("component") != F.col("other_component"))
+                                                      & _within("fingerprint", "other_print", radius)), "key", "other")
 
 
 def _without_common_start(pair: Column) -> Column:
@@ -126,32 +161,29 @@ def find_repeated_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.
     """
     split = _lines(docs).withColumn("split", F.split("normal", " "))
     lines = materialize(split.select(
-        "doc_id", "row", "line", F.when(F.col("normal") != "", F.xxhash64("normal")).alias("key"), F.size("split").alias("words"),
+        "doc_id", "row", "line", F.when(F.col("normal") != "", F.xxhash64("normal")).alias("key"),
         F.when(F.size("split") >= least_words, simhash(F.col("split"))).alias("fingerprint")), "lines")
-    distinct = materialize(lines.filter("key is not null").groupBy("key", "fingerprint", "words")
-                           .agg(F.min(F.struct("doc_id", "row", "line")).alias("first"), F.count("*").alias("copies")), "distinct-lines")
-    shared = materialize(_buckets(distinct.filter("fingerprint is not null"), radius), "line-buckets")
-    asked = shared.select(F.col("line.key").alias("asked")).distinct()
+    distinct = materialize(lines.filter("fingerprint is not null").groupBy("key", "fingerprint").agg(F.count("*").alias("copies")), "distinct-lines")
+    shared = materialize(_buckets(distinct, radius), "line-buckets")
+
+    # Most near lines are near the hub of a bucket. Only pairs that these links leave apart are compared with each other.
+    hubs = distinct.select(F.col("key").alias("hub"), F.col("fingerprint").alias("hub_print"))
+    to_hub = materialize(_pairs(shared.filter("key != hub").join(hubs, "hub").filter(_within("fingerprint", "hub_print", radius)), "key", "hub"), "hub-pairs")
+    near = materialize(to_hub.union(_apart(shared, to_hub, radius)), "near-lines")
+
+    # Every line with a near one is in these pairs, so no other text is needed, also where a pair's texts turn out to differ.
+    asked = near.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
     texts = materialize(_lines(docs).select(F.xxhash64("normal").alias("key"), "normal").join(asked, F.col("key") == F.col("asked"), "left_semi")
-                        .groupBy("key").agg(F.first("normal").alias("normal")), "near-line-texts")
-
-    # Most near lines are near the most repeated one of a bucket. Only pairs that these links leave apart are compared with each other.
-    to_hub = (shared.filter(_near("line", "hub", radius) & (F.col("line.key") != F.col("hub.key")))
-              .select(F.least("line.key", "hub.key").alias("a"), F.greatest("line.key", "hub.key").alias("b")).distinct())
-    links = materialize(_similar(to_hub, texts, similarity), "hub-links")
-    joined = connected_components(links, "a", "b")
-    known = shared.select("bucket", "line").join(joined, F.col("line.key") == F.col("node"), "left").select(
-        "bucket", "line", F.coalesce("component", "line.key").alias("component"))
-    a, b = known.alias("a"), known.alias("b")
-    apart = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.line.key") < F.col("b.line.key"))
-                   & (F.col("a.component") != F.col("b.component")) & _near("a.line", "b.line", radius))
-    apart = apart.select(F.col("a.line.key").alias("a"), F.col("b.line.key").alias("b")).distinct()
-    links = links.union(_similar(apart, texts, similarity))
+                        .select("key", "normal").distinct(), "near-line-texts")
+    links = materialize(_similar(near, texts, similarity), "similar-lines")
+    shared = shared.join(asked, F.col("key") == F.col("asked"), "left_semi")
+    links = links.union(_similar(_apart(shared, links, radius), texts, similarity))
 
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
-    grouped = distinct.select("key", "first").join(groups, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
-    known = grouped.join(stays, "component").select("key", "stays")
+    grouped = materialize(lines.select("doc_id", "row", "line", "key").join(groups, "key", "left")
+                          .select("doc_id", "row", "line", F.coalesce("component", "key").alias("component")), "grouped-lines")
+    stays = (grouped.filter("component is not null").groupBy("component")
+             .agg(F.min(F.struct("doc_id", "row", "line")).alias("stays"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     repeats = F.col("stays").isNotNull() & ((F.col("row") != F.col("stays.row")) | (F.col("line") != F.col("stays.line")))
-    return (lines.select("doc_id", "row", "line", "key").join(known, "key", "left").groupBy("doc_id", "row")
+    return (grouped.join(stays, "component", "left").groupBy("doc_id", "row")
             .agg(F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(repeats, F.col("line")))).alias("repeated")))

@@ -130,6 +130,38 @@ def test_repeated_lines_keep_one_of_each_group(docs):
     assert rows[4].repeated == rows[5].repeated == rows[6].repeated == [] and rows[12].repeated == [0]
 
 
+def test_near_lines_equal_pairwise_comparison(spark):
+    """Chains of small changes to one line: the lines that stay are those of a comparison of all pairs."""
+    chance = np.random.default_rng(5)
+    lines = []
+    for base in range(4):
+        words = prose(base, 40).replace(".", "").split()
+        for _ in range(12):
+            lines.append(" ".join(words))
+            words[chance.integers(40)] = "changed" if chance.random() < 0.5 else "other"
+    order = chance.permutation(len(lines))
+    lines = [lines[i] for i in order]
+    prints = [plain_simhash(x, 1) for x in lines]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    root = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if root[a] != root[b] and (prints[a] ^ prints[b]).bit_count() <= 3 and distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = line_dedup.find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if not r.repeated} == set(root)
+    assert 4 < len(set(root)) < len(lines) - 10
+
+
 def test_line_fingerprints_equal_plain_ones(spark):
     from pyspark.sql import functions as F
     texts = [prose(n, n) for n in (1, 5, 126, 127, 128, 300)]
