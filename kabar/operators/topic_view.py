@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Topic counts above this are refused by the pairwise distance table.
-MAX_TOPICS = 1_000
 # Scores are ranked after rounding, so values equal up to floating-point
 # error count as ties and are ordered by term.
 RANK_DECIMALS = 12
@@ -119,11 +117,10 @@ def topic_distances(phi: DataFrame) -> DataFrame:
     contribution to every pair is computed in place and summed by a hash
     aggregate with map-side combining, so no join of phi with itself is needed.
     """
-    topics = sorted(r[0] for r in phi.select("topic").distinct().limit(MAX_TOPICS + 1).collect())
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"more than {MAX_TOPICS} topics")
-    pairs = F.array(*[F.struct(F.lit(a).alias("topic_a"), F.lit(b).alias("topic_b"))
-                      for i, a in enumerate(topics) for b in topics[i + 1:]])
+    kind = phi.schema["topic"].dataType.simpleString()
+    topics = F.lit([r[0] for r in phi.select("topic").distinct().sort("topic").collect()]).cast(f"array<{kind}>")
+    pairs = F.flatten(F.transform(topics, lambda a: F.transform(
+        F.filter(topics, lambda b: b > a), lambda b: F.struct(a.alias("topic_a"), b.alias("topic_b")))))
     per_term = phi.groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("topic", "weight"))).alias("w"))
     x = per_term.select(F.explode(pairs).alias("p"), "w")
     ps = F.coalesce(F.element_at("w", F.col("p.topic_a")), F.lit(0.0))
