@@ -7,9 +7,7 @@ score exceeds the threshold.
 Merging is greedy left to right without overlap.  Expressed without a loop:
 mark each position whose pair (token, next token) is a phrase; inside every
 run of consecutive marks the 1st, 3rd, 5th ... mark starts a merge and the
-token after a merge start is consumed.  With a bounded phrase set this is one
-projection over each document's array; otherwise it is a window ordered by
-position within each document.
+token after a merge start is consumed.
 """
 
 from __future__ import annotations
@@ -19,11 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Accepted-phrase tables up to this many rows are merged inside one projection
-# from an inlined hash set; up to the second bound they are broadcast to a join.
-MAX_INLINE_PHRASES = 100_000
-MAX_BROADCAST_PHRASES = 2_000_000
-
 
 def phrase_counts(corpus: DataFrame, by: Sequence[str] = ("sentiment",)) -> DataFrame:
     """Word rows (``w2`` null) and adjacent-pair rows with their counts ``n``.
@@ -68,90 +61,42 @@ def fit_phrases(counts: DataFrame, by: Sequence[str] = ("sentiment",), min_count
 
 
 def apply_phrases(corpus: DataFrame, phrases: DataFrame, by: Sequence[str] = ("sentiment",),
-                  doc: str = "doc_id", keep: Sequence[str] = (),
-                  max_inline: int = MAX_INLINE_PHRASES) -> DataFrame:
+                  doc: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """Merge each document's phrase pairs into ``a_b`` tokens, greedily from the left.
 
-    ``corpus`` has ``doc``, ``by``, ``keep`` and ``tokens``; ``phrases`` has
-    ``by, w1, w2``.  Documents without tokens stay, with an empty array.
+    ``corpus`` has ``doc`` (unique), ``by``, ``keep`` and ``tokens``; ``phrases``
+    has ``by, w1, w2``.  Documents without tokens stay, with an empty array.
 
-    Up to ``max_inline`` phrases are looked up from a hash set inside one
-    projection, so documents are merged where they lie, with no shuffle.
-    Larger phrase tables are joined to the exploded tokens instead.
+    Pairs are looked up by a join, so the phrase table may have any size, and
+    only positions where a phrase stands go on to the later steps.  The work on
+    a document grows in line with its length.
     """
-    lookup = phrases.select(*by, F.col("w1").alias("_tok"), F.col("w2").alias("_nxt"),
-                            F.lit(True).alias("_m")).distinct()
-    n_phrases = lookup.count()
-    tokens = F.coalesce(F.col("tokens"), F.array().cast("array<string>"))
-    if n_phrases == 0:
-        return corpus.select(doc, *by, *keep, tokens.alias("tokens"))
-    if n_phrases <= max_inline:
-        keys = [r[0] for r in lookup.select(_pair_key([F.col(b) for b in by], F.col("_tok"), F.col("_nxt")))
-                .collect()]
-        return _merge_inline(corpus.select(doc, *by, *keep, tokens.alias("tokens")), by, keys) \
-            .select(doc, *by, *keep, "tokens")
-    return _merge_by_window(corpus, lookup, by, doc, keep, n_phrases)
-
-
-# Separator of the parts of a phrase key; it cannot occur inside a token.
-_KEY_SEPARATOR = "\u0001"
-
+    starts = _merge_starts(corpus, phrases, by, doc).groupBy(doc).agg(F.sort_array(F.collect_list("at")).alias("_starts"))
+    tokens = F.coalesce("tokens", F.array().cast("array<string>"))
+    return (corpus.select(doc, *by, *keep, tokens.alias("tokens")).join(starts, doc, "left")
+            .select(doc, *by, *keep, F.when(F.col("_starts").isNull(), F.col("tokens"))
+                    .otherwise(_merge_at(F.col("tokens"), F.col("_starts"))).alias("tokens")))
 
-def _pair_key(groups: list[Column], w1: Column, w2: Column) -> Column:
-    return F.concat_ws(_KEY_SEPARATOR, *groups, w1, w2)
 
-
-def _merge_inline(docs: DataFrame, by: Sequence[str], keys: list[str]) -> DataFrame:
-    """Greedy merge of every token array against a set of phrase keys, as array functions.
-
-    Marked positions (pair is a phrase) form runs; in a run the marks at even
-    offsets start merges.  Consecutive marks share ``position - index`` in the
-    ascending list of marks, so a run's first mark is the first index with the
-    same value.  Each intermediate array is its own column, computed once per
-    document, so the per-position work is a scan of that document's merge starts.
-    """
-    tokens = F.col("tokens")
-    n = F.size(tokens)
-    empty_int = F.array().cast("array<int>")
-    groups = [F.col(b) for b in by]
-    pairs = F.when(n >= 2, F.sequence(F.lit(0), n - 2)).otherwise(empty_int)
-    x = docs.withColumn("_marks", F.filter(
-        pairs, lambda i: _pair_key(groups, F.get(tokens, i), F.get(tokens, i + 1)).isin(keys)))
-    x = x.withColumn("_run_keys", F.transform("_marks", lambda p, j: p - j))
-    x = x.withColumn("_starts", F.transform(
-        F.filter(F.transform("_marks", lambda p, j: F.struct(
-            p.alias("p"), ((j - (F.array_position(F.col("_run_keys"), p - j) - 1)) % 2 == 0).alias("s"))),
-            lambda v: v["s"]),
-        lambda v: v["p"]))
-    positions = F.when(n >= 1, F.sequence(F.lit(0), n - 1)).otherwise(empty_int)
-    starts = F.col("_starts")
-    out = F.transform(positions, lambda i: F.when(F.array_contains(starts, i),
-                                                   F.concat_ws("_", F.get(tokens, i), F.get(tokens, i + 1)))
-                      .when(F.array_contains(starts, i - 1), F.lit(None).cast("string"))
-                      .otherwise(F.get(tokens, i)))
-    return x.withColumn("tokens", F.filter(out, lambda t: t.isNotNull())) \
-            .drop("_marks", "_run_keys", "_starts")
-
-
-def _merge_by_window(corpus: DataFrame, lookup: DataFrame, by: Sequence[str], doc: str,
-                     keep: Sequence[str], n_phrases: int) -> DataFrame:
-    """The same merge for large phrase tables: tokens exploded, joined, windowed per document."""
-    if n_phrases <= MAX_BROADCAST_PHRASES:
-        lookup = F.broadcast(lookup)
-    w = Window.partitionBy(doc).orderBy("_pos")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    x = (corpus.select(doc, *by, *keep, F.posexplode_outer("tokens").alias("_pos", "_tok"))
-         .withColumn("_nxt", F.lead("_tok").over(w)))
-    x = x.join(lookup, on=[*by, "_tok", "_nxt"], how="left") \
-         .withColumn("_m", F.coalesce("_m", F.lit(False)))
-    last_unmarked = F.max(F.when(~F.col("_m"), F.col("_pos"))).over(upto)
-    run_offset = F.col("_pos") - F.coalesce(last_unmarked, F.lit(-1)) - 1
-    x = x.withColumn("_start", F.col("_m") & (run_offset % 2 == 0))
-    x = x.withColumn("_eaten", F.coalesce(F.lag("_start").over(w), F.lit(False)))
-    out = (F.when(F.col("_start"), F.concat_ws("_", "_tok", "_nxt"))
-           .when(F.col("_eaten"), F.lit(None))
-           .otherwise(F.col("_tok")))
-    x = x.withColumn("_out", out)
-    merged = x.groupBy(doc, *by, *keep).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_out").isNotNull(), F.struct("_pos", "_out")))).alias("_p"))
-    return merged.select(doc, *by, *keep, F.transform("_p", lambda s: s["_out"]).alias("tokens"))
+def _merge_starts(corpus: DataFrame, phrases: DataFrame, by: Sequence[str], doc: str) -> DataFrame:
+    """Positions, from 0, at which a merge starts: ``doc, at``."""
+    t = F.col("tokens")
+    pairs = F.arrays_zip(t.alias("w1"), F.slice(t, 2, F.size(t)).alias("w2"))
+    marks = (corpus.filter(F.size(t) > 1).select(doc, *by, F.posexplode(pairs).alias("at", "pair"))
+             .select(doc, *by, "at", "pair.w1", "pair.w2")
+             .join(phrases.select(*by, "w1", "w2"), [*by, "w1", "w2"], "left_semi"))
+    # Consecutive marks share the difference between their position and their number.
+    numbered = marks.select(doc, "at", (F.col("at") - F.row_number().over(Window.partitionBy(doc).orderBy("at"))).alias("run"))
+    place = F.row_number().over(Window.partitionBy(doc, "run").orderBy("at"))
+    return numbered.withColumn("place", place).filter("place % 2 = 1").select(doc, "at")
+
+
+def _merge_at(tokens: Column, starts: Column) -> Column:
+    """``tokens`` with the pair at each of the ascending ``starts`` merged, put together from the slices between them."""
+    def piece(start: Column, i: Column) -> Column:
+        after = F.when(i == 0, F.lit(0)).otherwise(F.get(starts, i - 1) + 2)
+        merged = F.concat_ws("_", F.get(tokens, start), F.get(tokens, start + 1))
+        return F.concat(F.slice(tokens, after + 1, start - after), F.array(merged))
+
+    rest = F.slice(tokens, F.element_at(starts, -1) + 3, F.size(tokens))
+    return F.concat(F.flatten(F.transform(starts, piece)), rest)
