@@ -19,13 +19,13 @@ aggregate or join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Scores are ranked after rounding, so values equal up to floating-point
-# error count as ties and are ordered by term.
-RANK_DECIMALS = 12
+def _for_ranking(score: str) -> Column:
+    """A score to 12 significant digits, so values equal up to floating-point error count as ties."""
+    return F.format_string("%.11e", score).cast("double")
 
 
 def rank_terms(phi: DataFrame, n: int = 10, model_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -89,7 +89,7 @@ def term_saliency(phi: DataFrame, prevalence: DataFrame, n: int = 30,
     m = term_marginals(phi, prevalence, model_cols)
     sal = m.groupBy(*keys, "term").agg(
         (F.first("pw") * F.sum(F.col("q") * F.log(F.try_divide(F.col("q"), F.col("pt"))))).alias("saliency"))
-    order = [F.round("saliency", RANK_DECIMALS).desc(), F.col("term")]
+    order = [_for_ranking("saliency").desc(), F.col("term")]
     w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
     return sal.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
               .select(*keys, "rank", "term", "saliency")
@@ -105,7 +105,7 @@ def term_relevance(phi: DataFrame, prevalence: DataFrame, lam: float = 0.6, n: i
         (F.lit(lam) * F.log("weight")
          + F.lit(1 - lam) * F.log(F.try_divide(F.col("weight"), F.col("pw")))).alias("relevance"),
         F.try_divide(F.col("pt") * F.col("weight"), F.col("pw")).alias("share"))
-    w = Window.partitionBy(*keys, "topic").orderBy(F.round("relevance", RANK_DECIMALS).desc(), F.col("term"))
+    w = Window.partitionBy(*keys, "topic").orderBy(_for_ranking("relevance").desc(), F.col("term"))
     return rel.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
               .select(*keys, "topic", "rank", "term", "relevance", "share")
 
