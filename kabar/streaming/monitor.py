@@ -9,9 +9,14 @@ all-time counts only grow:
 * the new top-k is the top-k of (previous top-k plus the changed keys),
 
 which keeps every batch's work proportional to what changed, not to the whole
-state.  Every output is written under its batch id with dynamic partition
-overwrite, so a batch replayed after a failure overwrites its own output and
-never doubles it.
+state.  Outputs are folders of partitions that a batch replaces as a whole, so a
+batch replayed after a failure overwrites its own output and never doubles it,
+and each batch reads a fixed number of earlier files:
+
+* the top-k table has two partitions, written in turn; the newer one counts,
+* changed counts go to one of ``UPDATE_PARTS`` partitions in turn, and once in
+  each turn all of them are merged into one,
+* the history keeps one small partition for each batch.
 """
 
 from __future__ import annotations
@@ -33,25 +38,37 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+#: Batches whose changed counts are kept before they are merged.
+UPDATE_PARTS = 64
+
+
+def _replace_part(df: DataFrame, path: str, column: str, part: int) -> None:
+    """Write ``df`` as partition ``column=part`` of ``path``, in place of what that partition held."""
+    (df.withColumn(column, F.lit(part).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(column).parquet(path))
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+def _read_part(spark: SparkSession, path: str, column: str, part: int, schema: str) -> DataFrame:
+    """One partition of ``path``; empty if it was never written."""
+    folder = f"{path}/{column}={part}"
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
 
 def start_running_counts(keys: DataFrame, key_cols: Sequence[str], out_dir: str, checkpoint: str,
                          trigger: str | None = None, count_col: str = "n") -> StreamingQuery:
-    """All-time row count per key of a stream; changed counts land in ``out_dir`` per batch."""
+    """All-time row count per key of a stream; :func:`current_counts` reads them from ``out_dir``."""
+    spark = keys.sparkSession
     counts = keys.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_col))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_dir, batch_id)
+        turn, part = divmod(batch_id, UPDATE_PARTS)
+        if part or not turn:
+            return _replace_part(batch, out_dir, "part", part)
+        # The merged counts of the turn before stay until this batch has written its own.
+        known = spark.read.schema(batch.schema).parquet(out_dir).select(*batch.columns).unionByName(batch)
+        merged = known.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))
+        return _replace_part(merged, out_dir, "part", -1 - turn % 2)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return with_trigger(writer, trigger).start()
@@ -78,24 +95,18 @@ def running_sentiment_counts(stream: DataFrame, out_dir: str, checkpoint: str, c
 
 def start_top_words(stream: DataFrame, out_dir: str, checkpoint: str, k: int = 10, col: str = "clean_text",
                     trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Publish the all-time top-k words after every micro-batch (``rank, word, word_count``).
+    """Replace the table of all-time top-k words after every micro-batch.
 
-    Snapshots are kept per batch id under ``out_dir``; :func:`published_top_words`
-    reads the latest.
+    :func:`published_top_words` reads the table (``rank, word, word_count``).
     """
     spark = stream.sparkSession
     counts = explode_words(stream, col).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    schema = "rank int, word string, word_count long, batch_id long"
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        history = _read_batches(spark, out_dir, schema)
-        previous = history.filter(F.col("batch_id") < batch_id)
-        last = previous.agg(F.max("batch_id")).first()[0]
-        prev_top = previous.filter(F.col("batch_id") == last).select("word", "word_count") if last is not None \
-            else spark.createDataFrame([], "word string, word_count long")
-        merged = prev_top.unionByName(changed.select("word", "word_count")) \
-                         .groupBy("word").agg(F.max("word_count").alias("word_count"))
-        _write_batch(top_words(merged, k), out_dir, batch_id)
+        before = _read_part(spark, out_dir, "part", 1 - batch_id % 2, "word string, word_count long")
+        merged = before.unionByName(changed.select("word", "word_count")) \
+                       .groupBy("word").agg(F.max("word_count").alias("word_count"))
+        _replace_part(top_words(merged, k).withColumn("batch_id", F.lit(batch_id).cast("long")), out_dir, "part", batch_id % 2)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return with_trigger(writer, trigger).start()
@@ -103,9 +114,9 @@ def start_top_words(stream: DataFrame, out_dir: str, checkpoint: str, k: int = 1
 
 def published_top_words(spark: SparkSession, out_dir: str) -> DataFrame:
     """The top-k table published by the latest micro-batch."""
-    history = spark.read.parquet(out_dir)
-    latest = history.agg(F.max("batch_id")).first()[0]
-    return history.filter(F.col("batch_id") == latest).select("rank", "word", "word_count")
+    published = spark.read.parquet(out_dir)
+    latest = published.agg(F.max("batch_id")).first()[0]
+    return published.filter(F.col("batch_id") == latest).select("rank", "word", "word_count")
 
 
 def start_sentiment_history(stream: DataFrame, out_dir: str, checkpoint: str, col: str = "sentiment",
@@ -115,18 +126,14 @@ def start_sentiment_history(stream: DataFrame, out_dir: str, checkpoint: str, co
     spark = stream.sparkSession
     counts = stream.select(F.col(col).alias("sentiment")).filter(F.col("sentiment").isin(*classes)) \
                    .groupBy("sentiment").agg(F.count(F.lit(1)).alias("posts"))
-    schema = "ts timestamp, " + ", ".join(f"{c} long" for c in classes) + ", batch_id long"
+    schema = ", ".join(f"{c} long" for c in classes)
 
     def append(changed: DataFrame, batch_id: int) -> None:
-        history = _read_batches(spark, out_dir, schema)
-        previous = history.filter(F.col("batch_id") < batch_id)
-        latest = previous.agg(F.max("batch_id")).first()[0]
-        before = previous.filter(F.col("batch_id") == latest) if latest is not None else None
+        before = _read_part(spark, out_dir, "batch_id", batch_id - 1, schema).first()
         updates = {r.sentiment: r.posts for r in changed.collect()}
-        base = before.first().asDict() if before is not None and before.first() is not None else {}
-        totals = [max(int(base.get(c) or 0), int(updates.get(c, 0))) for c in classes]
-        row = spark.createDataFrame([tuple(totals)], ", ".join(f"{c} long" for c in classes))
-        _write_batch(row.select(F.current_timestamp().alias("ts"), *classes), out_dir, batch_id)
+        totals = [max(before[c] if before else 0, updates.get(c, 0)) for c in classes]
+        row = spark.createDataFrame([tuple(totals)], schema)
+        _replace_part(row.select(F.current_timestamp().alias("ts"), *classes), out_dir, "batch_id", batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     return with_trigger(writer, trigger).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
 from kabar.operators import counts
 from kabar.operators import sentiment as st
@@ -22,7 +23,9 @@ def _split_table(spark, src, folder, parts):
     return spark.read.parquet(src).schema
 
 
-def test_running_counts_survive_restart(spark, small, tmp_path):
+@pytest.mark.parametrize("update_parts", [64, 2])
+def test_running_counts_survive_restart(spark, small, tmp_path, monkeypatch, update_parts):
+    monkeypatch.setattr(monitor, "UPDATE_PARTS", update_parts)
     src = os.path.join(small, "post_archive.parquet")
     first = tmp_path / "in1"
     schema = _split_table(spark, src, str(first), 4)
@@ -41,7 +44,9 @@ def test_running_counts_survive_restart(spark, small, tmp_path):
     got = sorted(tuple(r) for r in monitor.current_counts(spark, out, ["word"], "word_count").collect())
     want = sorted(tuple(r) for r in counts.word_counts(spark.read.parquet(src)).collect())
     assert got == want
-    assert spark.read.parquet(out).select("batch_id").distinct().count() == 4
+    # With two parts, the third batch merges what the first two wrote.
+    parts = {r.part for r in spark.read.parquet(out).select("part").distinct().collect()}
+    assert parts == ({0, 1, 2, 3} if update_parts == 64 else {0, 1, -2})
 
 
 def test_top_words_and_history_follow_batches(spark, small, tmp_path):
@@ -56,6 +61,7 @@ def test_top_words_and_history_follow_batches(spark, small, tmp_path):
     want = [tuple(r) for r in counts.top_words(counts.word_counts(batch), 10).orderBy("rank").collect()]
     got = [tuple(r) for r in monitor.published_top_words(spark, str(tmp_path / "top")).orderBy("rank").collect()]
     assert got == want
+    assert sorted(p.name for p in (tmp_path / "top").glob("part=*")) == ["part=0", "part=1"]
     rows = monitor.sentiment_history(spark, str(tmp_path / "hist")).orderBy("batch_id").collect()
     assert [r.batch_id for r in rows] == [0, 1, 2]
     for a, b in zip(rows, rows[1:]):
