@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kabar.operators.sentiment import predict
 from kabar.plans.sentiment import sentiment_model
 from kabar.session import scratch_path
-from kabar.sources.streams import file_sink, run_to_end, table_stream
+from kabar.sources.streams import file_sink, read_line_stream, run_to_end, table_stream
 from kabar.sources.tables import stop_word_list
 from kabar.streaming import ingest, monitor
 
@@ -118,3 +119,24 @@ def export_clean_lines(spark: SparkSession, base: str, out_dir: str | None = Non
     lines = ingest.clean_lines(table_stream(spark, base, "post_feed"), words)
     run_to_end(file_sink(lines, os.path.join(root, "lines"), os.path.join(root, "checkpoint"), fmt="text"))
     return spark.read.text(os.path.join(root, "lines"))
+
+
+def relay_monitor(spark: SparkSession, base: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Two live jobs in a row: one relays accepted feed messages as clean text lines,
+    the other reads only these lines and publishes their all-time top ten words.
+
+    The second job also gives each line a class and keeps all-time totals per
+    class, in ``classes`` below ``out_dir``.
+    """
+    root = out_dir or scratch_path(spark, "relay_monitor")
+    folder = {name: os.path.join(root, name) for name in ("lines", "top_words", "classes")}
+    checkpoint = {name: os.path.join(root, "checkpoints", name) for name in folder}
+    model = sentiment_model(spark, base, model_path)
+
+    relayed = ingest.clean_lines(table_stream(spark, base, "post_feed"), stop_word_list(spark, base, "id"))
+    run_to_end(file_sink(relayed, folder["lines"], checkpoint["lines"], fmt="text"))
+
+    lines = read_line_stream(spark, folder["lines"])
+    run_to_end(monitor.start_top_words(lines, folder["top_words"], checkpoint["top_words"], 10, "value", trigger=None))
+    run_to_end(monitor.running_sentiment_counts(predict(model, lines, text="value"), folder["classes"], checkpoint["classes"]))
+    return monitor.published_top_words(spark, folder["top_words"])

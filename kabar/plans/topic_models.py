@@ -13,9 +13,10 @@ import os
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kabar.functions.time import format_time
 from kabar.operators import coherence as co
 from kabar.operators import corpus as cp
 from kabar.operators import lda
@@ -204,7 +205,7 @@ def held_out_perplexity(spark: SparkSession, base: str, test_fraction: float = 0
 
 
 def segment_model_tables(spark: SparkSession, base: str, k: int = BASE_TOPICS) -> dict[str, DataFrame]:
-    """Each segment's fitted ten-topic model as tables: ``phi`` (segment, topic,
+    """Each segment's documents (``corpora``) and fitted ten-topic model as tables: ``phi`` (segment, topic,
     term, weight over the whole vocabulary), ``theta`` (segment, doc_id, topic,
     prob) and ``prevalence`` (segment, topic, prevalence); written to scratch space."""
     corpora, dictionary = segment_inputs(spark, base)
@@ -223,7 +224,7 @@ def segment_model_tables(spark: SparkSession, base: str, k: int = BASE_TOPICS) -
     theta = spark.read.parquet(os.path.join(out_dir, "theta")).select("segment", "doc_id", "topic", "prob")
     lengths = corpora.select("segment", "doc_id", F.size("tokens").alias("length"))
     prevalence = tv.topic_prevalence(theta, lengths, model_cols=("segment",))
-    return {"phi": phi, "theta": theta, "prevalence": prevalence}
+    return {"corpora": corpora, "phi": phi, "theta": theta, "prevalence": prevalence}
 
 
 def segment_topic_summary(spark: SparkSession, base: str, k: int = BASE_TOPICS, lam: float = 0.6,
@@ -245,3 +246,22 @@ def segment_term_saliency(spark: SparkSession, base: str, k: int = BASE_TOPICS,
     terms whose use differs most between topics, weighted by their frequency."""
     m = segment_model_tables(spark, base, k)
     return tv.term_saliency(m["phi"], m["prevalence"], n, model_cols=("segment",))
+
+
+def topic_timeline(spark: SparkSession, base: str, k: int = BASE_TOPICS, out_dir: str | None = None) -> DataFrame:
+    """What posts talk about over time: documents per segment, UTC day and main topic, with their share of the day.
+
+    A document's main topic is the largest of its mixture, the lowest number on a
+    tie, and null for a document without tokens. The ten top terms of each topic,
+    to read the numbers by, are written to ``topic_terms`` below ``out_dir``
+    (default: scratch space).
+    """
+    m = segment_model_tables(spark, base, k)
+    tv.rank_terms(m["phi"], 10, ("segment",)).write.partitionBy("segment").parquet(
+        os.path.join(out_dir or scratch_path(spark, "topic_timeline"), "topic_terms"))
+    main = m["theta"].groupBy("segment", "doc_id").agg(F.max_by("topic", F.struct("prob", -F.col("topic"))).alias("main"))
+    docs = m["corpora"].join(main, ["segment", "doc_id"], "left")
+    posts = (docs.groupBy("segment", format_time("created_at", "yyyy-MM-dd").cast("date").alias("day"),
+                          F.when(F.size("tokens") > 0, F.col("main")).cast("int").alias("topic"))
+             .agg(F.count("*").alias("posts")))
+    return posts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("segment", "day")))

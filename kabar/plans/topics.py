@@ -8,6 +8,8 @@ to scratch space, so the next one starts from files, not from the whole plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,9 @@ PHRASE_MIN_COUNT = 5
 PHRASE_THRESHOLD = 100.0
 
 
-def archive_tokens(spark: SparkSession, base: str) -> DataFrame:
-    """``post_id, sentiment, tokens`` for every stored post, repeated rows included."""
-    posts = read_table(spark, base, "post_archive").select("post_id", "sentiment", "clean_text")
-    return cp.tokenize_documents(posts, "clean_text", ["post_id", "sentiment"])
+def archive_tokens(spark: SparkSession, base: str, keep: Sequence[str] = ("post_id", "sentiment")) -> DataFrame:
+    """``*keep, tokens`` for every stored post, repeated rows included."""
+    return cp.tokenize_documents(read_table(spark, base, "post_archive"), "clean_text", keep)
 
 
 def tokenize_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -35,7 +36,7 @@ def tokenize_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_corpus(spark: SparkSession, base: str) -> DataFrame:
     """Tokenised posts with a frozen unique ``doc_id``."""
-    return cp.add_doc_ids(archive_tokens(spark, base))
+    return cp.add_doc_ids(archive_tokens(spark, base, ["post_id", "created_at", "sentiment"]))
 
 
 def phrase_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -54,7 +55,7 @@ def _merge_level(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = materialize(ph.phrase_counts(docs, by=["sentiment"]), "phrase_counts")
     phrases = materialize(ph.fit_phrases(counts, ["sentiment"], PHRASE_MIN_COUNT, PHRASE_THRESHOLD),
                           "phrases")
-    merged = ph.apply_phrases(docs, phrases, by=["sentiment"], keep=["post_id"])
+    merged = ph.apply_phrases(docs, phrases, by=["sentiment"], keep=["post_id", "created_at"])
     return materialize(merged, "merged"), phrases
 
 
@@ -87,12 +88,12 @@ def _segment_name(level: str) -> F.Column:
 
 
 def segment_corpora(spark: SparkSession, base: str) -> DataFrame:
-    """``segment, doc_id, post_id, tokens`` for the six class-by-level corpora, frozen."""
+    """``segment, doc_id, post_id, created_at, tokens`` for the six class-by-level corpora, frozen."""
     levels = phrase_levels(spark, base)
     parts = []
     for level in ("bi", "tri"):
         df = levels[level].filter(F.col("sentiment").isin(list(CLASS_ABBREVIATIONS)))
-        parts.append(df.select(_segment_name(level).alias("segment"), "doc_id", "post_id", "tokens"))
+        parts.append(df.select(_segment_name(level).alias("segment"), "doc_id", "post_id", "created_at", "tokens"))
     return materialize(parts[0].unionByName(parts[1]), "segments", partition_by=["segment"])
 
 
