@@ -53,7 +53,7 @@ def fit_phrases(counts: DataFrame, by: Sequence[str] = ("sentiment",), min_count
     scored = (pairs
               .join(words.withColumnsRenamed({"_w": "w1", "_nw": "_na"}), on=[*by, "w1"])
               .join(words.withColumnsRenamed({"_w": "w2", "_nw": "_nb"}), on=[*by, "w2"])
-              .join(F.broadcast(vocab), on=list(by)))
+              .join(vocab, on=list(by)))
     score = F.try_divide((F.col("n") - F.lit(min_count)).cast("double"),
                          F.col("_na").cast("double") * F.col("_nb").cast("double")) * F.col("_v").cast("double")
     return (scored.select(*by, "w1", "w2", F.col("n").alias("n_pair"), score.alias("score"))
