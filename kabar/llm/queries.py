@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kabar.llm.decontaminate import find_benchmark_items
@@ -35,10 +35,14 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
 
 
+def _count_of_kind(kind: int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its counts of known credential forms and the places of all suspicious spans."""
     found = find_secrets(read_table(spark, base, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(FORMS)]
+    counts = [_count_of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(FORMS)]
     known = F.filter("spans", lambda s: s["kind"] < len(FORMS))
     return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
 

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from kabar.llm import decontaminate, exact_dedup, licenses, line_dedup, main_text, packing, quality, repeated_passages, secret_scan, simhash
+from kabar.llm import decontaminate, exact_dedup, licenses, line_dedup, main_text, packing, quality, queries, repeated_passages, secret_scan, simhash
 from kabar.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, row long, key string, n long, digest string"
@@ -194,6 +194,14 @@ def test_secret_spans(spark):
     assert found[3] == found[4] == found[5] == [] and [k for k, _ in found[6]] == ["hex"]
 
 
+def test_secret_counts_of_each_kind(spark, tmp_path):
+    # Made-up credentials.
+    text = f"{'0af1' * 7} x password: hunter22 x {'1be2' * 7} x token=abcd1234 x secret: xyz98765 x AKIA{'Q7' * 9}"
+    table(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in queries.secret_spans(spark, str(tmp_path)).collect()}
+    assert found == {1: (3, 1, 2), 2: (0, 0, 0)}
+
+
 def test_license_spellings(spark):
     full = licenses.KNOWN["MIT"][-1]
     rows = [(1, "Copyright (c) 2020 Somebody\n" + full.upper().replace("SUBLICENSE", "sub-license")), (2, "Text.\n  released under the MIT Licence!\nText."),
