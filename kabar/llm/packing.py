@@ -7,7 +7,8 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,43 +16,65 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kabar.session import materialize
 
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters up to which a text can be split by SPLIT, even if it is nothing but white space.
+SPLITTABLE = 250_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
 
 
-def byte_ranks(tokenizer: str) -> dict[bytes, int]:
+def byte_ranks(stored: dict) -> dict[bytes, int]:
     """The vocabulary of a byte-level BPE tokenizer file, special tokens left out.
 
     The file writes printable Latin-1 bytes as themselves and the others, in
     order, as the characters from U+0100 on.
     """
-    with open(tokenizer, encoding="utf-8") as fh:
-        stored = json.load(fh)
     special = {t["content"] for t in stored.get("added_tokens", [])}
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(shown)))}
     return {bytes(byte[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
 
 
+def text_encoder(tokenizer: str) -> Callable[[str], list[int]]:
+    """The token ids of a text by a byte-level BPE tokenizer, given as the content of its file.
+
+    tiktoken gives the same ids as the tokenizer itself in a quarter of the time,
+    but knows no added tokens and fails on about a million white-space characters
+    in a row. Texts with an added token and very long ones go to the tokenizer.
+    """
+    stored = json.loads(tokenizer)
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=byte_ranks(stored), special_tokens={})
+    added = [t["content"] for t in stored.get("added_tokens", [])]
+    whole = cache(lambda: Tokenizer.from_str(tokenizer))
+
+    def encode(text: str) -> list[int]:
+        if len(text) > SPLITTABLE or any(token in text for token in added):
+            return whole().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Tokenise each text, add ``end_id`` and cut only what is longer than ``capacity``.
 
     Full pieces come last; the first piece takes the rest. ``part`` and
     ``place`` number the pieces of one length within each task.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(tokenizer))
+    with open(tokenizer, encoding="utf-8") as fh:
+        stored = docs.sparkSession.sparkContext.broadcast(fh.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        encode = text_encoder(stored.value)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 start = 0
                 for piece in range(-(-len(ids) // capacity)):
                     stop = start + (len(ids) - start - 1) % capacity + 1

@@ -239,6 +239,16 @@ def test_packed_pieces_restore_the_documents(docs):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_added_tokens_and_long_white_space_are_encoded(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    rows = [(1, "kaba<|endoftext|> loden"), (2, "kaba" + " " * 1_200_000 + "loden"), (3, " " * packing.SPLITTABLE)]
+    found = {r.doc_id: (r.length, r.ids_crc32) for r in packing.token_pieces(table(spark, rows), path, 1 << 21).collect()}
+    ids = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for i, t in rows}
+    assert 50256 in ids[1] and found == {i: (len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in ids.items()}
+
+
 def test_packing_plan_is_close_to_the_bound():
     pick = random.Random(3)
     counts: dict[int, int] = {}
