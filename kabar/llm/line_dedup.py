@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabar.llm.components import connected_components
 from kabar.session import materialize
 
-#: The lowest bit of each byte and of each second byte of a 64-bit number.
-LOW_BITS, WIDE_BITS = 0x0101010101010101, 0x0001000100010001
-#: Words whose bits are counted in one byte for each bit.
-BLOCK = 127
+#: Lines share a run of three words with their near lines; lines of up to so many words may share only two.
+SHORT = 12
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -22,52 +19,6 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def simhash(words: Column) -> Column:
-    """The 64-bit SimHash of an array of words, as built-in expressions.
-
-    Eight numbers count all 64 bits at once, one byte for each bit, over blocks
-    of at most 127 words, so that no count reaches the sign. Byte ``b`` of number
-    ``j`` counts bit ``8 * b + j``. The counts of one block are compared with half
-    the words eight at a time; those of several blocks are added up bit by bit.
-    """
-    zero = F.lit(0).cast("bigint")
-
-    def count(j: int) -> Callable[[Column, Column], Column]:
-        return lambda s, h: s + (F.shiftrightunsigned(h, j) if j else h).bitwiseAND(F.lit(LOW_BITS))
-
-    def counts(block: Column) -> Column:
-        return F.array(*[F.aggregate(block, zero, count(j)) for j in range(8)])
-
-    def one_block(known: Column) -> Column:
-        # A count over half the words carries into the eighth bit once 127 less that half is added.
-        found = zero
-        for j in range(8):
-            for odd in range(2):
-                lanes = F.shiftrightunsigned(F.get(known["counts"], F.lit(j)), 8 * odd).bitwiseAND(F.lit(255 * WIDE_BITS))
-                over = F.shiftrightunsigned(lanes + known["rest"], 7).bitwiseAND(F.lit(WIDE_BITS))
-                found = found.bitwiseOR(F.shiftleft(over, 8 * odd + j))
-        return found
-
-    def several_blocks(known: Column) -> Column:
-        def ones(bit: Column) -> Column:
-            shift = (F.floor(bit / 8) * 8).cast("int")
-            return F.aggregate(known["blocks"], zero, lambda s, b: s + F.call_function(
-                "shiftrightunsigned", F.get(b, bit % 8), shift).bitwiseAND(F.lit(255)))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), zero, lambda f, bit: F.when(
-            ones(bit) * 2 > known["n"], f.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))).otherwise(f))
-
-    def whole(hashes: Column) -> Column:
-        n = F.size(hashes)
-        rest = (F.lit(BLOCK) - F.shiftright(n, 1)).cast("bigint") * F.lit(WIDE_BITS)
-        starts = F.sequence(F.lit(1), n, F.lit(BLOCK))
-        blocks = F.transform(starts, lambda i: counts(F.slice(hashes, i, BLOCK)))
-        return F.when(n <= BLOCK, _with(F.struct(counts(hashes).alias("counts"), rest.alias("rest")), one_block)).otherwise(
-            _with(F.struct(blocks.alias("blocks"), n.alias("n")), several_blocks))
-
-    return _with(F.transform(words, lambda w: F.xxhash64(w)), whole)
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line with its normal form: lower case, letters and digits, single spaces."""
     lines = docs.withColumn("row", F.monotonically_increasing_id()).select(
@@ -75,23 +26,38 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("normal", F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))).drop("text")
 
 
-def _buckets(distinct: DataFrame, radius: int) -> DataFrame:
-    """Lines that share a bucket with another line: ``bucket``, ``key``, ``fingerprint`` and ``hub``, the bucket's most repeated line.
+def _runs(distinct: DataFrame, width: int) -> DataFrame:
+    """Every different run of ``width`` words of each line, hashed, and ``lost``, how many of them a near line may lack."""
+    def runs(hashes: Column) -> Column:
+        at = F.sequence(F.lit(0), F.size(hashes) - width)
+        return F.array_distinct(F.transform(at, lambda i: F.xxhash64(F.lit(width), *[F.get(hashes, i + k) for k in range(width)])))
+
+    hashes = F.transform(F.split("normal", " "), lambda w: F.xxhash64(w))
+    found = distinct.filter(F.col("words") >= width).select("key", "changed", _with(hashes, runs).alias("runs"))
+    return found.select("key", F.lit(width).alias("width"), (F.col("changed") * width).alias("lost"),
+                        F.size("runs").alias("total"), F.explode("runs").alias("bucket"))
+
+
+def _buckets(distinct: DataFrame) -> DataFrame:
+    """Lines that share a rare run of words with another line: ``bucket``, ``key``, ``size`` and ``hub``, the bucket's most repeated line.
 
-    Two fingerprints within ``radius`` bits agree in at least two of
-    ``radius + 2`` blocks, and each pair of blocks gives a line one bucket.
+    A changed word changes at most ``width`` runs. So of two lines that differ
+    in ``changed`` words, each has one of the runs they share among its
+    ``changed * width + 1`` rarest, and the more common runs need no bucket.
     """
-    cuts = [round(i * 64 / (radius + 2)) for i in range(radius + 3)]
-    masks = [x | y for x, y in combinations([(1 << hi) - (1 << lo) for lo, hi in zip(cuts, cuts[1:])], 2)]
-    masks = [F.lit(m - 2**64 if m >= 2**63 else m).cast("bigint") for m in masks]
-    bucket = F.explode(F.array(*[F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(m)) for n, m in enumerate(masks)])).alias("bucket")
-    hubs = (distinct.select(bucket, "key", "copies").groupBy("bucket")
-            .agg(F.max_by("key", "copies").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return distinct.select(bucket, "key", "fingerprint").join(hubs, "bucket")
+    runs = _runs(distinct, 3).union(_runs(distinct.filter(F.col("words") <= SHORT), 2))
+    common = materialize(runs.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "common-runs")
+    line = Window.partitionBy("key", "width")
+    ranked = (runs.join(common, "bucket").withColumn("rank", F.row_number().over(line.orderBy("n", "bucket")))
+              .withColumn("common", F.count("*").over(line)))
+    rare = materialize(ranked.filter("total - common + rank <= lost + 1").select("bucket", "key")
+                       .join(distinct.select("key", "copies", "size"), "key"), "rare-runs")
+    hubs = rare.groupBy("bucket").agg(F.max_by("key", F.struct("copies", "key")).alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return rare.select("bucket", "key", "size").join(hubs, "bucket")
 
 
-def _within(a: str, b: str, radius: int) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= radius
+def _near_size(a: str, b: str, similarity: float) -> Column:
+    return F.least(a, b) >= F.greatest(a, b) * similarity - 1e-9
 
 
 def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
@@ -99,20 +65,20 @@ def _pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _apart(shared: DataFrame, links: DataFrame, radius: int) -> DataFrame:
-    """Pairs of near fingerprints that ``links`` leave in different groups.
+def _apart(shared: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines in one bucket that ``links`` leave in different groups.
 
     In each bucket only the lines outside the hub's group are compared with the
     others, so a large group of near lines is never compared with itself.
     """
     groups = connected_components(links, "a", "b")
     known = materialize(shared.join(groups, F.col("key") == F.col("node"), "left").select(
-        "bucket", "key", "fingerprint", "hub", F.coalesce("component", "key").alias("component")), "line-groups")
+        "bucket", "key", "size", "hub", F.coalesce("component", "key").alias("component")), "line-groups")
     hubs = known.filter("key = hub").select("bucket", F.col("component").alias("main"))
-    others = known.join(hubs, "bucket", "left").filter("main is null or component != main").select(
-        "bucket", F.col("key").alias("other"), F.col("fingerprint").alias("other_print"), F.col("component").alias("other_component"))
-    return _pairs(others.join(known, "bucket").filter((F.col("component") != F.col("other_component"))
-                                                      & _within("fingerprint", "other_print", radius)), "key", "other")
+    others = known.filter("key != hub").join(hubs, "bucket").filter("component != main").select(
+        "bucket", F.col("key").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+    return _pairs(others.join(known.filter("key != hub"), "bucket").filter(
+        (F.col("component") != F.col("other_component")) & _near_size("size", "other_size", similarity)), "key", "other")
 
 
 def _without_common_start(pair: Column) -> Column:
@@ -143,7 +109,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return both.filter(distance >= 0).select("a", "b")
 
 
-def find_repeated_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """Name the lines of each document that repeat a line elsewhere.
 
     Returns ``doc_id``, ``row`` (a number for the input row), ``n_lines`` and
@@ -151,33 +117,30 @@ def find_repeated_lines(docs: DataFrame, radius: int = 3, similarity: float = 0.
     each input row.
 
     Lines are equal if their normal forms are: lower case, only letters and
-    digits. Lines of at least ``least_words`` words are also linked if their
-    SimHash fingerprints differ in at most ``radius`` bits and their edit
-    distance is at most ``1 - similarity`` of the longer one. Of each connected
-    group the first line of the smallest ``doc_id`` stays; a null id comes first.
+    digits. Lines of at least ``least_words`` words are also linked if their edit
+    distance is at most ``1 - similarity`` of the longer one. Such pairs are
+    looked for among lines that share a rare run of words, which finds all that
+    differ in at most ``1 - similarity`` of their words, and those with small
+    changes to more words only in part. Of each connected group the first line
+    of the smallest ``doc_id`` stays; a null id comes first.
 
     Lines without letters and digits are never dropped. A null text is one empty
     line. Lines are told apart by 64-bit keys. Other columns are ignored.
     """
-    split = _lines(docs).withColumn("split", F.split("normal", " "))
-    lines = materialize(split.select(
-        "doc_id", "row", "line", F.when(F.col("normal") != "", F.xxhash64("normal")).alias("key"),
-        F.when(F.size("split") >= least_words, simhash(F.col("split"))).alias("fingerprint")), "lines")
-    distinct = materialize(lines.filter("fingerprint is not null").groupBy("key", "fingerprint").agg(F.count("*").alias("copies")), "distinct-lines")
-    shared = materialize(_buckets(distinct, radius), "line-buckets")
+    split = _lines(docs).withColumn("key", F.when(F.col("normal") != "", F.xxhash64("normal")))
+    lines = materialize(split.select("doc_id", "row", "line", "key"), "lines")
+    words = F.size(F.split("normal", " "))
+    distinct = materialize(
+        split.filter(words >= least_words).groupBy("key").agg(F.first("normal").alias("normal"), F.count("*").alias("copies"))
+        .select("key", "normal", "copies", F.length("normal").alias("size"), words.alias("words"),
+                F.floor(words * (1 - similarity) + 1e-9).cast("int").alias("changed")), "distinct-lines")
+    shared = materialize(_buckets(distinct), "line-buckets")
 
     # Most near lines are near the hub of a bucket. Only pairs that these links leave apart are compared with each other.
-    hubs = distinct.select(F.col("key").alias("hub"), F.col("fingerprint").alias("hub_print"))
-    to_hub = materialize(_pairs(shared.filter("key != hub").join(hubs, "hub").filter(_within("fingerprint", "hub_print", radius)), "key", "hub"), "hub-pairs")
-    near = materialize(to_hub.union(_apart(shared, to_hub, radius)), "near-lines")
-
-    # Every line with a near one is in these pairs, so no other text is needed, also where a pair's texts turn out to differ.
-    asked = near.select(F.explode(F.array("a", "b")).alias("asked")).distinct()
-    texts = materialize(_lines(docs).select(F.xxhash64("normal").alias("key"), "normal").join(asked, F.col("key") == F.col("asked"), "left_semi")
-                        .select("key", "normal").distinct(), "near-line-texts")
-    links = materialize(_similar(near, texts, similarity), "similar-lines")
-    shared = shared.join(asked, F.col("key") == F.col("asked"), "left_semi")
-    links = links.union(_similar(_apart(shared, links, radius), texts, similarity))
+    hubs = distinct.select(F.col("key").alias("hub"), F.col("size").alias("hub_size"))
+    to_hub = _pairs(shared.filter("key != hub").join(hubs, "hub").filter(_near_size("size", "hub_size", similarity)), "key", "hub")
+    links = materialize(_similar(to_hub, distinct, similarity), "similar-lines")
+    links = links.union(_similar(_apart(shared, links, similarity), distinct, similarity))
 
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "key")
     grouped = materialize(lines.select("doc_id", "row", "line", "key").join(groups, "key", "left")

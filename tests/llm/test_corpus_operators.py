@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from kabar.llm import decontaminate, exact_dedup, licenses, line_dedup, main_text, packing, quality, queries, repeated_passages, secret_scan, simhash
 from kabar.llm.components import connected_components
@@ -131,42 +132,25 @@ def test_repeated_lines_keep_one_of_each_group(docs):
 
 
 def test_near_lines_equal_pairwise_comparison(spark):
-    """Chains of small changes to one line: the lines that stay are those of a comparison of all pairs."""
+    """Chains of changed words: the lines that stay are those of a comparison of all pairs by edit distance alone."""
     chance = np.random.default_rng(5)
     lines = []
-    for base in range(4):
-        words = prose(base, 40).replace(".", "").split()
-        for _ in range(12):
+    for base, n in enumerate([6, 9, 12, 13, 20, 30, 30, 60] * 3):
+        words = prose(base, n).replace(".", "").split()
+        for _ in range(6):
             lines.append(" ".join(words))
-            words[chance.integers(40)] = "changed" if chance.random() < 0.5 else "other"
-    order = chance.permutation(len(lines))
-    lines = [lines[i] for i in order]
-    prints = [plain_simhash(x, 1) for x in lines]
-
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            row, last = [i], row
-            for j, y in enumerate(b, 1):
-                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
-        return row[-1]
-
+            for at in chance.choice(n, max(1, n // 12), replace=False):
+                words[at] = WORDS[chance.integers(len(WORDS))]
+    lines = [lines[i] for i in chance.permutation(len(lines))]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    near = rows.alias("a").join(rows.alias("b"), F.expr("a.doc_id < b.doc_id and levenshtein(a.text, b.text) <= 0.2 * greatest(length(a.text), length(b.text))"))
     root = list(range(len(lines)))
-    for b in range(len(lines)):
-        for a in range(b):
-            if root[a] != root[b] and (prints[a] ^ prints[b]).bit_count() <= 3 and distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])):
-                low, high = sorted((root[a], root[b]))
-                root = [low if r == high else r for r in root]
-    found = line_dedup.find_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    for a, b in near.select("a.doc_id", "b.doc_id").collect():
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
+    found = line_dedup.find_repeated_lines(rows).collect()
     assert {r.doc_id for r in found if not r.repeated} == set(root)
-    assert 4 < len(set(root)) < len(lines) - 10
-
-
-def test_line_fingerprints_equal_plain_ones(spark):
-    from pyspark.sql import functions as F
-    texts = [prose(n, n) for n in (1, 5, 126, 127, 128, 300)]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", line_dedup.simhash(F.split("t", " ")).alias("f")).collect()
-    assert all(r.f % 2**64 == plain_simhash(r.t, 1) for r in rows)
+    assert 20 < len(set(root)) < len(lines) - 60
 
 
 def test_benchmark_items_inside_long_documents(spark, docs):
