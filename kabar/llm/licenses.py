@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known texts: the full text of short licences, and the usual one-line notices.
+#: Known texts: the full text of the shortest licences, and the usual one-line notices.
 KNOWN = {
     "MIT": [
         "Released under the MIT License.",
@@ -34,16 +37,25 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
         'Licensed under the Apache License, Version 2.0 (the "License");',
         "SPDX-License-Identifier: Apache-2.0",
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "SPDX-License-Identifier: MPL-2.0"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
+    "GPL-2.0": ["SPDX-License-Identifier: GPL-2.0-only"],
+    "LGPL-2.1": ["SPDX-License-Identifier: LGPL-2.1-only"],
+    "LGPL-3.0": ["SPDX-License-Identifier: LGPL-3.0-only"],
+    "AGPL-3.0": ["SPDX-License-Identifier: AGPL-3.0-only"],
+    "CC0-1.0": ["SPDX-License-Identifier: CC0-1.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
 }
 
+#: Where the terms of a licence end; what follows tells how to apply it and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that mean the same, as they stand once punctuation is gone.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
@@ -54,6 +66,13 @@ SPELLINGS = {
 COPYRIGHT_LINE = r"(?m)^[ \t*#/]*(?:copyright[ \t]*(?:\(c\)|©|<year>|[0-9]{4}).*|©.*|\(c\)[ \t]*[0-9]{4}.*|all rights reserved[. \t]*)$"
 
 
+def known_texts() -> dict[str, list[str]]:
+    """``KNOWN`` and the full texts in ``license_texts.json``, with and without their appendix."""
+    full = json.loads(Path(__file__).with_name("license_texts.json").read_text(encoding="utf-8"))
+    short = {name: [t.split(END_OF_TERMS)[0] + end for t in same if END_OF_TERMS in t for end in ("", END_OF_TERMS)] for name, same in full.items()}
+    return {name: [*KNOWN.get(name, []), *full.get(name, []), *short.get(name, [])] for name in {**KNOWN, **full}}
+
+
 def plain_lines(text: Column) -> Column:
     """``text`` in lower case without copyright lines, punctuation and repeated spaces; line breaks stay."""
     kept = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
@@ -88,7 +107,7 @@ def find_licenses(docs: DataFrame, known: dict[str, list[str]] | None = None) ->
     Null and blank texts match nothing; rows that share a ``doc_id``, null
     included, are counted together. Other columns are ignored.
     """
-    texts = [(name, text) for name, same in (KNOWN if known is None else known).items() for text in same]
+    texts = [(name, text) for name, same in (known_texts() if known is None else known).items() for text in same]
     licenses = docs.sparkSession.createDataFrame(texts, "license string, text string")
     digests = _units(licenses, "license").filter("whole").select("license", "digest").distinct()
     return (_units(docs, "doc_id").join(F.broadcast(digests), "digest").groupBy("doc_id", "license")

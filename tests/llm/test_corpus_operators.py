@@ -194,6 +194,15 @@ def test_license_spellings(spark):
     assert found == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_whole_license_texts(spark):
+    texts = licenses.known_texts()
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    rows = [(i, "Copyright (c) 2020 Somebody\n" + " ".join(max(texts[name], key=len).split(" "))) for i, name in enumerate(names)]
+    rows.append((99, max(texts["Apache-2.0"], key=len).split("APPENDIX")[0]))
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(table(spark, rows)).collect() if r.whole_text}
+    assert found == {*enumerate(names), (99, "Apache-2.0")}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two\n three<p>Fo<b>ur</b></article><footer>&copy; X</footer>", "A & B\nOne two three\nFour"),
     ("<div class='sidebar'>Side</div><div id=main><p>" + BASE + "</p></div><section class=comments><article>Nice!</article></section>", BASE),
