@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^<>]*(?:>|\Z)""", re.S)
 WORD = re.compile(r"[a-z]+")
-MARKED = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
-HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""")
+ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+UNSEEN = re.compile(r"display\s*:\s*none")
 
 #: Elements whose text is not shown or never part of an article.
 RAW = {"script", "style", "noscript", "template", "iframe", "svg", "textarea", "title", "math", "object"}
@@ -20,6 +21,14 @@ AROUND = {"nav", "footer", "aside", "form", "head", "select", "button", "menu",
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements whose start ends an open paragraph, and those whose start ends open siblings, if no element of BOUNDS lies between.
+ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section",
+          "summary", "table", "ul"}
+ROWS = {"tr", "td", "th"}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": ROWS,
+        "thead": ROWS | {"thead", "tbody", "tfoot"}, "tbody": ROWS | {"thead", "tbody", "tfoot"}, "tfoot": ROWS | {"thead", "tbody", "tfoot"}}
+BOUNDS = {"ul", "ol", "dl", "menu", "table", "td", "th", "caption", "button", "select"}
 #: Words in an element's class, id or role that mark reader comments, and those that mark other surroundings.
 COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
 SURROUNDINGS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies",
@@ -35,16 +44,52 @@ def _surrounds(name: str, attributes: str, in_article: bool) -> str:
         return "around"
     if not attributes or name in ("html", "body", "main"):
         return ""
-    words = {w for m in MARKED.findall(attributes) for w in WORD.findall(m.lower())}
+    given = {key.lower(): value.lower() for key, value in reversed(ATTRIBUTE.findall(attributes))}
+    words = {w for key in ("class", "id", "role") for w in WORD.findall(given.get(key, ""))}
     if words & COMMENTS:
         return "comments"
-    return "around" if words & SURROUNDINGS and not words & CONTENT or HIDDEN.search(attributes) else ""
+    hidden = "hidden" in given or UNSEEN.search(given.get("style", ""))
+    return "around" if words & SURROUNDINGS and not words & CONTENT or hidden else ""
+
+
+class _Open:
+    """The open elements of a page, where end tags may be left out."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.counts: Counter[str] = Counter()
+
+    def _cut(self, size: int) -> None:
+        self.counts.subtract(self.names[size:])
+        del self.names[size:]
+
+    def start(self, name: str) -> None:
+        """End the elements that the start of ``name`` ends, and open it."""
+        for ended in (ENDS.get(name, ()), ("p",) if name in ENDS_P else ()):
+            if any(self.counts[x] > 0 for x in ended):
+                at, found = len(self.names), None
+                while at and (self.names[at - 1] in ended or self.names[at - 1] not in BOUNDS):
+                    at -= 1
+                    found = at if self.names[at] in ended else found
+                if found is not None:
+                    self._cut(found)
+        if name not in VOID:
+            self.names.append(name)
+            self.counts[name] += 1
+
+    def end(self, name: str) -> None:
+        """Close the last open ``name`` and all in it."""
+        if self.counts[name] > 0:
+            at = len(self.names) - 1
+            while self.names[at] != name:
+                at -= 1
+            self._cut(at)
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """The page's blocks without surroundings: text, length outside links, and whether an article holds it."""
     lines, parts, at, plain = [], [], 0, 0
-    skipped, why, depth, article, link = "", "", 0, 0, 0
+    skipped, why, depth, article, link, opened = "", "", 0, 0, 0, _Open()
 
     def end_line() -> None:
         nonlocal plain
@@ -69,14 +114,22 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
+        before = len(opened.names)
+        if closing:
+            opened.end(name)
+        else:
+            opened.start(name)
         if skipped and name in ("article", "main") and not closing and why == "around" and not _surrounds(name, tag[3], False):
             skipped = ""
         if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
+            # The skipped element is the one at ``depth``; a start tag that ended it stands in its place or before it.
+            size = len(opened.names) - (not closing and name not in VOID)
+            if size >= depth:
+                continue
+            whole = closing and size == depth - 1 and name == skipped and before >= depth
+            skipped = ""
+            if whole:
+                continue
         if name in INLINE:
             parts.append(" " if name == "br" else "")
             link = 0 if closing else 1 if name == "a" else link
@@ -85,7 +138,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             link = 0
         if not closing and name not in VOID and (why := _surrounds(name, tag[3], article > 0)):
             end_line()
-            skipped, depth = name, 1
+            skipped, depth = name, len(opened.names)
         elif name in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
     end_line()

@@ -207,6 +207,10 @@ def test_whole_license_texts(spark):
     ("<nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two\n three<p>Fo<b>ur</b></article><footer>&copy; X</footer>", "A & B\nOne two three\nFour"),
     ("<div class='sidebar'>Side</div><div id=main><p>" + BASE + "</p></div><section class=comments><article>Nice!</article></section>", BASE),
     ("<script>if (a<b) '</p>'</script><article><p>Cut off &am", "Cut off &am"), ("<p>short</p>", ""), ("", ""), (None, ""),
+    ("<article><p class=notice>Note<p>One</p><p>Two</p></article><p>Out", "One\nTwo"),
+    ("<article><ul><li class=ad>Buy<li>One</ul><div><p class=promo>Buy</div>Two</article>", "One\nTwo"),
+    ("<article><div class=ad>Buy<div>now</div><p>more</div><p>One<div class=ad>Buy</article><article>Two</article>", "One\nTwo"),
+    ("<article><p title='The hidden cost'>One</p><p hidden>No</p><p style='display: none'>No</p></article>", "One"),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
