@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^<>]*(?:>|\Z)""", re.S)
 WORD = re.compile(r"[a-z]+")
 ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
+SENTENCE = re.compile(r"\w\W*\s.*[.!?…]|[。！？]")
 UNSEEN = re.compile(r"display\s*:\s*none")
 
 #: Elements whose text is not shown or never part of an article.
@@ -150,22 +151,29 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
 
     Text lengths are summed over windows of ``window`` lines. Text starts where
     the sum surges to ``surge`` characters outside links and ends where it dives
-    to nothing. An article element fixes these points by itself: all lines from
+    to nothing; lines between that are wholly links belong to it. If no text
+    surges, the longest one that holds a sentence is taken. An article element fixes these points by itself: all lines from
     its first to its last are kept.
     """
     lines = page_lines(page or "")
     if any(inside for *_, inside in lines):
         return "\n".join(text for text, _, inside in lines if inside)
     sums = [sum(n for _, n, _ in lines[i:i + window]) for i in range(len(lines))]
-    kept, i = [], 0
+    texts, i = [], 0
     while i < len(lines):
+        if not lines[i][1]:
+            i += 1
+            continue
         end = i
-        while end < len(lines) and lines[end][1]:
+        while end < len(lines) and sums[end]:
             end += 1
-        if end > i and max(sums[i:end]) >= surge:
-            kept += [text for text, *_ in lines[i:end]]
-        i = max(end, i + 1)
-    return "\n".join(kept)
+        last = max(k for k in range(i, end) if lines[k][1])
+        texts.append((max(sums[i:end]), [text for text, *_ in lines[i:last + 1]]))
+        i = end
+    kept = [text for most, text in texts if most >= surge]
+    if not kept:
+        kept = [text for _, text in sorted(texts, key=lambda x: -x[0]) if any(SENTENCE.search(line) for line in text)][:1]
+    return "\n".join(line for text in kept for line in text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

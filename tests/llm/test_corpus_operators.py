@@ -211,6 +211,8 @@ def test_whole_license_texts(spark):
     ("<article><ul><li class=ad>Buy<li>One</ul><div><p class=promo>Buy</div>Two</article>", "One\nTwo"),
     ("<article><div class=ad>Buy<div>now</div><p>more</div><p>One<div class=ad>Buy</article><article>Two</article>", "One\nTwo"),
     ("<article><p title='The hidden cost'>One</p><p hidden>No</p><p style='display: none'>No</p></article>", "One"),
+    (f"<div><p>{BASE}</p><h2><a href=x>Linked heading</a></h2><p>The end.</p></div>", BASE + "\nLinked heading\nThe end."),
+    ("<div><a href=x>Home</a></div><div>A short article of one sentence.</div>", "A short article of one sentence."),
 ])
 def test_main_text(page, text):
     assert main_text.main_text(page) == text
