@@ -182,44 +182,21 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _cut_runs(length: int):
-    """The bytes of each asked run."""
+    """The bucket of each string of the asked runs, with the string's place."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(m["bucket"], doc_id, m["start"], text[m["start"]:m["start"] + m["count"] + length - 1])
-                   for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))) for m in marks]
-            if out:
-                kinds = [pa.int64()] * 3 + [pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["bucket", "doc_id", "start", "bytes"])
+            for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
+                start, count = (np.array([m[x] for m in marks], np.int64) for x in ("start", "count"))
+                pieces = [text[a:a + n + length - 1] for a, n in zip(start, count)]
+                _, whole = buckets(np.frombuffer(b"".join(pieces), np.uint8), length)
+                offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                begun = np.cumsum(count + length - 1) - (count + length - 1)
+                string = whole[np.repeat(begun, count) + offset].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(np.full(len(string), doc_id, np.int64)),
+                                                  pa.array(np.repeat(start, count) + offset)], ["string", "doc_id", "start"])
     return cut
 
 
-def _compare_strings(length: int):
-    """Strings of the asked runs that stand in a smaller document; all runs of a bucket come to one task."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches)
-        texts = rows.column("bytes").to_pylist()
-        sizes = np.array([len(t) for t in texts])
-        _, whole = buckets(np.frombuffer(b"".join(texts), np.uint8), length)
-        counts = sizes - length + 1
-        row = np.repeat(np.arange(len(sizes)), counts)
-        offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        string = whole[(np.cumsum(sizes) - sizes)[row] + offset]
-        doc = rows.column("doc_id").to_numpy()[row]
-        order = np.lexsort((doc, string))
-        new = np.append(True, string[order][1:] != string[order][:-1])
-        first = np.empty_like(doc)
-        first[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-        found = np.flatnonzero(doc > first)
-        begun = np.append(True, (np.diff(found) > 1) | (np.diff(row[found]) > 0))[:len(found)]
-        at = found[begun]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(rows.column("start").to_numpy()[row[at]] + offset[at]),
-                                          pa.array(np.diff(np.append(np.flatnonzero(begun), len(found))))], ["doc_id", "start", "count"])
-    return compare
-
-
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,7 +228,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Neighbouring strings with the same smallest short bucket form a run, about
     one for every 18 bytes, and only runs are exchanged. A run that stands whole
     in a smaller document is settled; where only a part of it may, its bytes are
-    fetched and refined string by string. ``length`` is at least 32.
+    refined string by string. ``length`` is at least 32.
 
     A null text counts as empty. Rows without a ``doc_id`` stay whole and remove
     nothing elsewhere. Rows that repeat a ``doc_id`` must repeat its text; they
@@ -266,9 +243,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def by_document(rows: DataFrame, *columns: str) -> DataFrame:
         return rows.groupBy(F.col("doc_id").alias("marked")).agg(F.collect_list(F.struct(*columns)).alias("marks"))
 
-    asked = by_document(marks.filter("not removed"), "bucket", "start", "count")
-    strings = (texts.join(asked, F.col("doc_id") == F.col("marked")).mapInArrow(_cut_runs(length), "bucket long, doc_id long, start long, bytes binary")
-               .repartition(parts, "bucket").mapInArrow(_compare_strings(length), "doc_id long, start long, count long"))
+    asked = by_document(marks.filter("not removed"), "start", "count")
+    strings = materialize(texts.join(asked, F.col("doc_id") == F.col("marked")).mapInArrow(
+        _cut_runs(length), "string long, doc_id long, start long"), "asked-strings")
+    # Tasks combine the rows of a string before they send them, however many documents share it.
+    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
+    strings = strings.join(first, "string").filter("doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("count"))
     removed = materialize(by_document(marks.filter("removed").select("doc_id", "start", "count").union(strings), "start", "count"), "removed-passages")
     return (texts.join(removed, F.col("doc_id") == F.col("marked"), "left")
             .mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

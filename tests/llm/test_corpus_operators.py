@@ -124,6 +124,19 @@ def test_repeated_passages_byte_by_byte(docs):
     assert got == sorted(want)
 
 
+def test_common_passage_cut_differently_at_its_edges(spark):
+    rows = [(i, prose(100 + i, 20) + BASE[i % 9:200 + i % 7] + prose(500 + i, 20)) for i in range(60)]
+    found = repeated_passages.remove_repeated_passages(table(spark, rows))
+    first, want = {}, {}
+    for i, t in rows:
+        covered = bytearray(len(t))
+        for p in range(len(t) - 49):
+            if first.setdefault(t[p:p + 50], i) < i:
+                covered[p:p + 50] = b"\1" * 50
+        want[i] = "".join(x for x, c in zip(t, covered) if not c).encode()
+    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == want
+
+
 def test_repeated_lines_keep_one_of_each_group(docs):
     rows = {r.doc_id: r for r in line_dedup.find_repeated_lines(docs).collect() if r.doc_id is not None}
     assert rows[9].repeated == [] and rows[9].n_lines == 3
