@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kabar.llm.decontaminate import find_benchmark_items
 from kabar.llm.exact_dedup import find_exact_copies
+from kabar.llm.filter_audit import audit_filters, find_later_copies
 from kabar.llm.licenses import find_licenses
 from kabar.llm.line_dedup import find_repeated_lines
 from kabar.llm.main_text import extract_main_text
@@ -79,3 +80,22 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the numbers of its lines that repeat a line kept elsewhere."""
     return find_repeated_lines(read_table(spark, base, "documents")).drop("row")
+
+
+def filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each source, alone and in every order of application.
+
+    A: fewer than 200 words. B: under half of the words distinct. C: over 2 % of the characters are A to Z.
+    D: a character of ``#$%&*|``. E: the text of an earlier document.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.col("words")
+    docs = read_table(spark, base, "documents").select("doc_id", "source", text.alias("text"))
+    checked = docs.withColumn("words", F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != "")).select(
+        "doc_id", "source", F.unhex(F.md5("text")).alias("digest"), (F.size(words) < 200).alias("A"),
+        (100 * F.size(F.array_distinct(words)) < 50 * F.size(words)).alias("B"),
+        (100 * (F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))) > 2 * F.length("text")).alias("C"),
+        F.col("text").rlike(r"[#$%&*|]").alias("D"))
+    labels = read_table(spark, base, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = find_later_copies(checked, "E").join(labels, "doc_id", "left")
+    return audit_filters(marked, F.col("source"), {f: F.col(f) for f in "ABCDE"}, F.col("good"), F.col("toxic"))
