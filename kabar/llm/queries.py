@@ -11,6 +11,7 @@ from kabar.llm.filter_audit import audit_filters, find_later_copies
 from kabar.llm.licenses import find_licenses
 from kabar.llm.line_dedup import find_repeated_lines
 from kabar.llm.main_text import extract_main_text
+from kabar.llm.metric_tree import best_partners
 from kabar.llm.packing import pack_documents
 from kabar.llm.quality import fit_quality, fold, score_quality
 from kabar.llm.repeated_passages import remove_repeated_passages
@@ -99,3 +100,11 @@ def filter_audit(spark: SparkSession, base: str) -> DataFrame:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     marked = find_later_copies(checked, "E").join(labels, "doc_id", "left")
     return audit_filters(marked, F.col("source"), {f: F.col(f) for f in "ABCDE"}, F.col("good"), F.col("toxic"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """For every twentieth embedding the 20 others of the highest inner product, in 64ths per component."""
+    vectors = read_table(spark, base, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector"), "embedding")
+    usable = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return best_partners(vectors.filter(usable), F.col("vec_id") % 20 == 0, k=20)
