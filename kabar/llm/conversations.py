@@ -112,7 +112,7 @@ def _find_faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = set()
             for row, (_, turn, role, text) in enumerate(turns):
                 ending = (text or "").rstrip(" \t\n\v\f\r")[-1:]
-                message = hashlib.blake2b(f"{role}:{text}".encode(), digest_size=16).digest()
+                message = hashlib.blake2b(repr((role, text)).encode(), digest_size=16).digest()
                 fault = "blank" if not ending else "duplicate" if message in seen else None if ending in ".!?" else "truncated"
                 seen.add(message)
                 yield conv_id, row, turn, role, text, fault
