@@ -24,14 +24,15 @@ REJECT_REASONS = ("bad_json", "not_a_post", "bad_time", "no_text", "bad_user")
 def decode_messages(df: DataFrame, col: str = "payload", keep: Sequence[str] = ("feed_offset",)) -> DataFrame:
     """Parse the JSON payload with the declared message schema into column ``m``.
 
-    ``bad_json`` is true when the payload is not exactly one JSON object. A field
-    whose value has another type than declared reads as null.
+    ``bad_json`` is true when the payload is not exactly one JSON object, or one
+    that gives a key twice. A field whose value has another type than declared
+    reads as null.
     """
-    # As the only element of a list, trailing text or a second object shows up.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]")))
-    parsed = df.select(*keep, F.from_json(col, FEED_MESSAGE).alias("m"), listed.alias("_listed"))
-    first = F.schema_of_variant(F.try_variant_get("_listed", "$[0]", "variant"))
-    one_object = first.startswith("OBJECT") & F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    # Text after the object could close one of the two wrappings, but never both.
+    field = F.try_parse_json(F.concat(F.lit('{"m":'), F.col(col), F.lit("}")))
+    elements = F.json_array_length(F.concat(F.lit("["), F.col(col), F.lit("]")))
+    parsed = df.select(*keep, F.from_json(col, FEED_MESSAGE).alias("m"), field.alias("_field"), elements.alias("_elements"))
+    one_object = F.schema_of_variant(F.try_variant_get("_field", "$.m", "variant")).startswith("OBJECT") & (F.col("_elements") == 1)
     return parsed.select(*keep, "m", (~F.coalesce(one_object, F.lit(False))).alias("bad_json"))
 
 

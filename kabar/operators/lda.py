@@ -9,9 +9,9 @@ iteration count grows to keep the number of passes).
 Priors are text: a number for every topic, ``symmetric`` (1/k) or, for the
 document prior only, ``asymmetric`` (1/(i + sqrt(k)) scaled to sum 1).
 
-The k x V topic matrix lives on the driver in Spark ML, so the vocabulary of
-one model is bounded by :data:`MAX_TERMS`; corpora and mixtures stay
-distributed.
+The k x V topic matrix lives on the driver in Spark ML, so driver memory bounds
+the vocabulary of one model; :mod:`kabar.operators.topic_fits` has no such bound
+and fits many settings at once.
 """
 
 from __future__ import annotations

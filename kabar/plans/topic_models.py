@@ -20,11 +20,12 @@ from kabar.functions.time import format_time
 from kabar.operators import coherence as co
 from kabar.operators import corpus as cp
 from kabar.operators import lda
+from kabar.operators import topic_fits as tf
 from kabar.operators import topic_view as tv
 from kabar.operators import tuning
 from kabar.plans import grid, topics
 from kabar.session import materialize, scratch_path
-from kabar.sources.results import write_tuning_results
+from kabar.sources.results import read_tuning_results, write_tuning_results
 
 BASE_TOPICS = 10
 TOP_TERMS_FOR_COHERENCE = 20
@@ -139,9 +140,33 @@ def fit_lda(spark: SparkSession, base: str, k: int = BASE_TOPICS, alpha: str = "
             beta: str = "symmetric") -> DataFrame:
     """One topic model per segment with the given priors; its ten top terms per topic."""
     corpora, dictionary = segment_inputs(spark, base)
-    settings = [(s, k, alpha, beta) for s in _segments(corpora)]
-    top = fit_settings(spark, corpora, dictionary, settings, 10)
-    return top.select("segment", "topics", "alpha", "beta", "topic", "rank", "term", "weight")
+    settings = [tf.Setting(s, k, alpha, beta) for s in _segments(corpora)]
+    models = tf.fit_topic_models(tf.split_documents(corpora, dictionary), dictionary, settings, PASSES, SEED)
+    return tf.top_terms(models, dictionary, 10)
+
+
+def score_grid(documents: DataFrame, dictionary: DataFrame, settings: Sequence[tf.Setting], corpora: DataFrame,
+               group: tuple[str, ...] = ("segment",)) -> DataFrame:
+    """Fit a model for every setting and score it by C_v on ``corpora``: ``segment, topics, alpha, beta, coherence``.
+
+    ``group`` names the columns that say which of the corpora score which models;
+    without any, all of them score every model. The coherence of a segment
+    without terms is null.
+    """
+    models = tf.fit_topic_models(documents, dictionary, settings, PASSES, SEED)
+    top = materialize(tf.top_terms(models, dictionary, TOP_TERMS_FOR_COHERENCE), "grid_top_terms")
+    cv = co.coherence_cv(top.select(*MODEL_KEYS, "topic", "rank", "term"), corpora, COHERENCE_WINDOW,
+                         model_cols=MODEL_KEYS, group=group)
+    scores = cv.groupBy(*MODEL_KEYS).agg(F.first("model").alias("coherence"))
+    asked = dictionary.sparkSession.createDataFrame(list(settings), "segment string, topics int, alpha string, beta string")
+    return materialize(asked.join(scores, list(MODEL_KEYS), "left"), "grid_scores")
+
+
+def _tune(spark: SparkSession, corpora: DataFrame, dictionary: DataFrame, documents: DataFrame, ks: Sequence[int],
+          alphas: Sequence[str], betas: Sequence[str], out_dir: str) -> None:
+    """Score the grid of every segment and write one CSV file for each."""
+    settings = [tf.Setting(s, k, a, b) for s in _segments(corpora) for k in ks for a in alphas for b in betas]
+    write_tuning_results(score_grid(documents, dictionary, settings, corpora), out_dir)
 
 
 def tune_topic_grid(spark: SparkSession, base: str, ks: Sequence[int] = tuning.TOPIC_COUNTS,
@@ -149,13 +174,39 @@ def tune_topic_grid(spark: SparkSession, base: str, ks: Sequence[int] = tuning.T
                     out_dir: str | None = None) -> DataFrame:
     """C_v of a topic model for every grid setting of every segment; one CSV per segment."""
     corpora, dictionary = segment_inputs(spark, base)
-    settings = [(s, k, a, b) for s in _segments(corpora) for k in ks for a in alphas for b in betas]
-    top = materialize(fit_settings(spark, corpora, dictionary, settings, TOP_TERMS_FOR_COHERENCE), "grid_top_terms")
-    cv = co.coherence_cv(top.select(*MODEL_KEYS, "topic", "rank", "term"), corpora, COHERENCE_WINDOW,
-                         model_cols=MODEL_KEYS, group=("segment",))
-    result = materialize(cv.groupBy(*MODEL_KEYS).agg(F.first("model").alias("coherence")), "grid_scores")
-    write_tuning_results(result, out_dir or scratch_path(spark, "tune_topic_grid"))
-    return result.select("segment", "topics", "alpha", "beta", "coherence")
+    out_dir = out_dir or scratch_path(spark, "tune_topic_grid")
+    _tune(spark, corpora, dictionary, tf.split_documents(corpora, dictionary), ks, alphas, betas, out_dir)
+    return read_tuning_results(spark, out_dir).select(*MODEL_KEYS, "coherence")
+
+
+def tuned_topic_models(spark: SparkSession, base: str, ks: Sequence[int] = tuning.TOPIC_COUNTS,
+                       alphas: Sequence[str] = tuning.ALPHAS, betas: Sequence[str] = tuning.BETAS,
+                       out_dir: str | None = None) -> DataFrame:
+    """From stored posts to final models: each segment's best grid setting and its gain over the untuned model.
+
+    The untuned model has ten topics and symmetric priors. Equal coherence goes
+    to the fewest topics, then the first alpha and beta as text. Written below
+    ``out_dir`` (default: scratch space): the ``grid`` as CSV, and for the best
+    setting of each segment the ``models`` (topic weights of every term),
+    ten ``topic_terms`` for each topic, and ``document_topics``. A segment
+    without terms keeps a row of nulls.
+    """
+    corpora, dictionary = segment_inputs(spark, base)
+    documents = tf.split_documents(corpora, dictionary)
+    out_dir = out_dir or scratch_path(spark, "tuned_topic_models")
+    _tune(spark, corpora, dictionary, documents, ks, alphas, betas, os.path.join(out_dir, "grid"))
+    grid_rows = read_tuning_results(spark, os.path.join(out_dir, "grid"))
+    best = tuning.best_params(grid_rows.withColumn("run_id", F.lit(0))).drop("run_id")
+    untuned = (grid_rows.filter((F.col("topics") == BASE_TOPICS) & (F.col("alpha") == "symmetric") & (F.col("beta") == "symmetric"))
+               .select("segment", F.col("coherence").alias("base_coherence")))
+    chosen = best.join(untuned, "segment", "left").withColumn("gain", F.col("coherence") - F.col("base_coherence"))
+    rows = materialize(corpora.select("segment").distinct().join(chosen, "segment", "left"), "tuned_settings")
+    settings = [tf.Setting(r.segment, r.topics, r.alpha, r.beta) for r in rows.filter("topics is not null").collect()]
+    models = tf.fit_topic_models(documents, dictionary, settings, PASSES, SEED)
+    for name, table in (("models", models.weights), ("topic_terms", tf.top_terms(models, dictionary, 10)),
+                        ("document_topics", tf.document_topics(models, documents, dictionary))):
+        table.write.partitionBy("segment").parquet(os.path.join(out_dir, name))
+    return rows.select(*MODEL_KEYS, "coherence", "base_coherence", "gain")
 
 
 def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
@@ -185,14 +236,19 @@ def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
 def held_out_perplexity(spark: SparkSession, base: str, test_fraction: float = 0.3, seed: int = 7,
                         k: int = BASE_TOPICS) -> DataFrame:
     """Per segment: a ten-topic model fitted on a seeded share of documents,
-    and its perplexity bound on the held-out rest."""
+    and its perplexity bound on the held-out rest; null for a segment without terms."""
     corpora, dictionary = segment_inputs(spark, base)
+    known = {r[0] for r in dictionary.select("segment").distinct().collect()}
     bucket = F.abs(F.xxhash64(F.lit(seed), "doc_id")) % 10_000
+    is_test = bucket < int(test_fraction * 10_000)
     rows = []
     for segment in _segments(corpora):
+        if segment not in known:
+            docs = corpora.filter(F.col("segment") == segment)
+            rows.append((segment, docs.filter(~is_test).count(), docs.filter(is_test).count(), None))
+            continue
         data = SegmentData(corpora, dictionary, segment)
         try:
-            is_test = bucket < int(test_fraction * 10_000)
             train = data.vectors.filter(~is_test)
             test = data.vectors.filter(is_test)
             model = lda.fit_lda(train, k, "symmetric", "symmetric", PASSES, SEED)

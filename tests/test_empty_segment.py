@@ -15,3 +15,6 @@ def test_segment_without_terms(spark, monkeypatch):
     rows = {r.segment: r for r in topic_models.topics_by_sentiment(spark, "").collect()}
     assert (rows["blank"].docs, rows["blank"].terms, rows["blank"].coherence) == (3, 0, None)
     assert (rows["full"].docs, rows["full"].terms) == (12, 3) and rows["full"].coherence is not None
+    held_out = {r.segment: r for r in topic_models.held_out_perplexity(spark, "").collect()}
+    assert held_out["blank"].perplexity is None and held_out["blank"].train_docs + held_out["blank"].test_docs == 3
+    assert held_out["full"].perplexity > 1

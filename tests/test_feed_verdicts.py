@@ -21,6 +21,9 @@ POST = {"created_at": TIME, "id": 1, "id_str": "1", "text": "halo", "user": {"id
     (json.dumps(POST) * 2, "bad_json"),
     (json.dumps(POST) + "," + json.dumps(POST), "bad_json"),
     (json.dumps(POST) + "}", "bad_json"),
+    (json.dumps(POST) + "],[1", "bad_json"),
+    (json.dumps(POST) + '},{"a":{}', "bad_json"),
+    (json.dumps(POST) + ',"a":1', "bad_json"),
     (json.dumps(POST).replace('"', "'"), "bad_json"),
     (json.dumps(POST)[:-9], "bad_json"),
     ("[1]", "bad_json"), ("7", "bad_json"), ("null", "bad_json"), ("", "bad_json"), (None, "bad_json"),
