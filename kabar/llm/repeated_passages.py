@@ -6,13 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kabar.session import materialize
 
-#: Length of the first buckets' strings.
-GRAM = 16
+#: Length of the first buckets' strings. Few strings of this length stand in two documents without a longer one.
+GRAM = 32
 #: Bytes of text that are worked on at once, and records that a task gathers before it sends them.
 CHUNK, RECORDS = 1 << 20, 1 << 20
 
@@ -27,11 +27,11 @@ def _refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each offset, the bucket of its first 16 bytes and that of its first ``length`` bytes.
+def buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each offset, the buckets of its first 32 and of its first ``length`` bytes, and a check number for the latter.
 
     The buckets of short strings are refined by the buckets of later offsets, so
-    each step doubles the length: 8, 16, 32, and at last ``length``, for which
+    each step doubles the length: 8, 16, 32 bytes, and at last ``length``, for which
     the later string overlaps the first. Offsets too close to the end are left out.
     """
     n = len(data) - 7
@@ -44,18 +44,19 @@ def buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         span *= 2
         if span == GRAM:
             first = size
-    return first, _refine(size[:len(data) - length + 1], size[length - span:])
+    start, end = size[:len(data) - length + 1], size[length - span:]
+    return first, _refine(start, end), _refine(end, start)
 
 
 def runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Group neighbouring strings of ``length`` bytes by the smallest 16-byte bucket in them.
+    """Group neighbouring strings of ``length`` bytes by the smallest 32-byte bucket in them.
 
     ``data`` holds several documents end to end and ``ends`` their ends. Returns
     the start and number of strings of each run, its bucket, the refined bucket
     of all bytes in it, and the buckets of all strings. The same string is in a
     run of the same bucket wherever it stands.
     """
-    first, whole = buckets(data, length)
+    first, whole, _ = buckets(data, length)
     window, width, least = length - GRAM + 1, 1, first
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -181,29 +182,62 @@ def _compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _marks(table[asked], part, removed[asked])
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in the form in which they are sent to their marks."""
+    for batch in batches:
+        texts = [text.as_py() for text in batch.column("text")]
+        packed = pa.array([pa.compress(t, codec="zstd", asbytes=True) if t else b"" for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(t) for t in texts]), packed], ["doc_id", "size", "packed"])
+
+
+def _with_marks(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes, list[dict] | None]]:
+    for doc_id, size, packed, marks in zip(*(batch.column(c) for c in ("doc_id", "size", "packed", "marks"))):
+        text = pa.decompress(packed.as_buffer(), size.as_py(), codec="zstd", asbytes=True) if size.as_py() else b""
+        yield doc_id.as_py(), text, marks.as_py()
+
+
 def _cut_runs(length: int):
-    """The bucket of each string of the asked runs, with the string's place."""
+    """The bucket of each string of the asked runs, with the string's place.
+
+    Where a smaller document of the same batch holds the string too, its place is
+    settled; so a string in very many documents is compared only once for each batch.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
-                start, count = (np.array([m[x] for m in marks], np.int64) for x in ("start", "count"))
+            found = []
+            for doc_id, text, marks in _with_marks(batch):
+                start, count = _unpack_marks(marks)
                 pieces = [text[a:a + n + length - 1] for a, n in zip(start, count)]
-                _, whole = buckets(np.frombuffer(b"".join(pieces), np.uint8), length)
+                _, whole, check = buckets(np.frombuffer(b"".join(pieces), np.uint8), length)
                 offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                begun = np.cumsum(count + length - 1) - (count + length - 1)
-                string = whole[np.repeat(begun, count) + offset].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(np.full(len(string), doc_id, np.int64)),
-                                                  pa.array(np.repeat(start, count) + offset)], ["string", "doc_id", "start"])
+                place = np.repeat(np.cumsum(count + length - 1) - (count + length - 1), count) + offset
+                found.append((whole[place].view(np.int64), check[place].astype(np.uint32).view(np.int32),
+                              np.full(len(place), doc_id, np.int64), np.repeat(start, count) + offset))
+            if found:
+                string, check, doc_id, start = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((doc_id, check, string))
+                new = np.append(True, (np.diff(string[order]) != 0) | (np.diff(check[order]) != 0))[:len(order)]
+                settled = np.empty(len(order), bool)
+                settled[order] = doc_id[order] > doc_id[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (string, check, doc_id, start, settled)],
+                                                 ["string", "check", "doc_id", "start", "settled"])
     return cut
 
 
+def _unpack_marks(marks: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and number of strings of each mark."""
+    packed = np.array(marks or (), np.int64)
+    return packed >> 16, packed & 0xFFFF
+
+
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "marks"))):
+            for doc_id, text, marks in _with_marks(batch):
                 spans = []
-                for start, stop in sorted((m["start"], m["start"] + m["count"] + length - 1) for m in marks or ()):
+                begun, count = _unpack_marks(sorted(marks or ()))
+                for start, stop in zip(begun.tolist(), (begun + count + length - 1).tolist()):
                     if spans and start <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], stop)
                     else:
@@ -226,9 +260,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     As in suffix sorting by bucket refinement, strings are first told apart by
     the buckets of their first bytes and then by the buckets of later offsets.
     Neighbouring strings with the same smallest short bucket form a run, about
-    one for every 18 bytes, and only runs are exchanged. A run that stands whole
+    one for every 10 bytes, and only runs are exchanged. A run that stands whole
     in a smaller document is settled; where only a part of it may, its bytes are
-    refined string by string. ``length`` is at least 32.
+    refined string by string. ``length`` is more than 32.
 
     A null text counts as empty. Rows without a ``doc_id`` stay whole and remove
     nothing elsewhere. Rows that repeat a ``doc_id`` must repeat its text; they
@@ -240,15 +274,18 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     sent = texts.mapInArrow(_send_runs(length, parts), "part int, settled boolean, n long, blob binary")
     marks = materialize(sent.repartition(parts, "part").mapInArrow(_compare_runs, MARKS), "passage-marks")
 
-    def by_document(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.groupBy(F.col("doc_id").alias("marked")).agg(F.collect_list(F.struct(*columns)).alias("marks"))
-
-    asked = by_document(marks.filter("not removed"), "start", "count")
-    strings = materialize(texts.join(asked, F.col("doc_id") == F.col("marked")).mapInArrow(
-        _cut_runs(length), "string long, doc_id long, start long"), "asked-strings")
-    # Tasks combine the rows of a string before they send them, however many documents share it.
-    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last")
-    strings = strings.join(first, "string").filter("doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("count"))
-    removed = materialize(by_document(marks.filter("removed").select("doc_id", "start", "count").union(strings), "start", "count"), "removed-passages")
-    return (texts.join(removed, F.col("doc_id") == F.col("marked"), "left")
+    packed = texts.mapInArrow(_compress, "doc_id long, size long, packed binary")
+
+    def by_document(rows: DataFrame) -> DataFrame:
+        mark = F.shiftleft("start", 16) + F.col("count")
+        return rows.groupBy(F.col("doc_id").alias("marked")).agg(F.collect_list(mark).alias("marks"))
+
+    asked = by_document(marks.filter("not removed"))
+    strings = materialize(packed.join(asked, F.col("doc_id") == F.col("marked")).mapInArrow(
+        _cut_runs(length), "string long, check int, doc_id long, start long, settled boolean"), "asked-strings")
+    first = F.min("doc_id").over(Window.partitionBy("string", "check"))
+    repeated = strings.filter("not settled").withColumn("first", first).filter("doc_id > first")
+    repeated = strings.filter("settled").select("doc_id", "start").union(repeated.select("doc_id", "start")).withColumn("count", F.lit(1))
+    removed = materialize(by_document(marks.filter("removed").select("doc_id", "start", "count").union(repeated)), "removed-passages")
+    return (packed.join(removed, F.col("doc_id") == F.col("marked"), "left")
             .mapInArrow(_remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
