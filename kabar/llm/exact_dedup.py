@@ -51,14 +51,13 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Columns stay as they are. Nulls and ties are treated as in
     :func:`find_exact_copies`.
     """
-    copies = find_exact_copies(docs).filter("not kept")
-    same = copies["doc_id"].eqNullSafe(copies["keep_id"])
-    text = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+    copies = find_exact_copies(docs).filter("not kept").select("doc_id", "keep_id", "digest")
+    same = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    text = F.unhex(F.sha2(F.coalesce("docs.text", F.lit("")), 256))
 
-    def matching(rows: DataFrame, how: str, of: DataFrame) -> DataFrame:
-        rows = rows.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-        return of.join(rows, of["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_digest")), how)
+    def matching(rows: DataFrame, how: str) -> DataFrame:
+        on = F.col("docs.doc_id").eqNullSafe(F.col("copies.doc_id")) & (text == F.col("copies.digest"))
+        return docs.alias("docs").join(rows.alias("copies"), on, how)
 
-    repeated = copies.filter(same)
-    once = matching(copies, "left_anti", docs)
-    return once.unionByName(matching(repeated, "left_semi", docs).dropDuplicates(["doc_id", "text"]))
+    once = matching(copies, "left_anti")
+    return once.unionByName(matching(copies.filter(same), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -46,11 +46,13 @@ def _surrounds(name: str, attributes: str, in_article: bool) -> str:
     if not attributes or name in ("html", "body", "main"):
         return ""
     given = {key.lower(): value.lower() for key, value in reversed(ATTRIBUTE.findall(attributes))}
-    words = {w for key in ("class", "id", "role") for w in WORD.findall(given.get(key, ""))}
-    if words & COMMENTS:
+    names = [set(WORD.findall(name)) for key in ("class", "id", "role") for name in given.get(key, "").split()]
+    if any(words & COMMENTS for words in names):
         return "comments"
     hidden = "hidden" in given or UNSEEN.search(given.get("style", ""))
-    return "around" if words & SURROUNDINGS and not words & CONTENT or hidden else ""
+    # Beside a name of its own for the content, "has-sidebar" and the like tell of what the element holds or stands by.
+    content = any(words & CONTENT and not words & SURROUNDINGS - {"header"} for words in names)
+    return "around" if any(words & SURROUNDINGS for words in names) and not content or hidden else ""
 
 
 class _Open:

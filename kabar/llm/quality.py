@@ -151,18 +151,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", held
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with the probability that each text is good, from 0 to 1, as ``quality_score``.
-
-    Null and blank texts are scored as texts without words.
-    """
+def quality_of(text: Column, model: QualityModel) -> Column:
+    """The probability that a text is good, from 0 to 1. Null and blank texts are scored as texts without words."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([statistics(t) for t in texts]).reshape(len(texts), -1)))
 
-    return docs.withColumn("quality_score", score(F.coalesce("text", F.lit(""))))
+    return score(F.coalesce(text, F.lit("")))
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``docs`` with :func:`quality_of` each text as ``quality_score``, which replaces a column of that name."""
+    return docs.withColumn("quality_score", quality_of(F.col("text"), model))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` without texts that score below ``least`` by a classifier trained on ``labels``."""
-    return score_quality(docs, fit_quality(docs, labels)).filter(F.col("quality_score") >= least).select(docs.columns)
+    return docs.filter(quality_of(F.col("text"), fit_quality(docs, labels)) >= least)

@@ -20,6 +20,8 @@ CLASSES = [(r"[0-9a-fA-F]+", 3.0), (r"[0-9a-z_=-]+|[0-9A-Z_=-]+", 3.5), (r".+",
 #: Candidates that look random but are no secrets: no digit or no letter, paths of words, identifiers of records, stated examples.
 ALLOWED = [r"[^0-9]*|[^A-Za-z]*", r"[A-Za-z]*(?:[/_=-]+(?:[A-Za-z]*|[0-9]{1,8}))+",
            r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i).*(?:example|sample|dummy|placeholder).*"]
+#: Matches that are listed together before the lists are joined.
+BLOCK = 128
 SPANS = "array<struct<start:bigint,kind:int,stop:bigint,value:string>>"
 
 
@@ -27,19 +29,32 @@ def _matches(text: Column, kind: str, pattern: str, test: str) -> Column:
     """Leftmost matches that don't overlap, with their place in code points.
 
     Each piece of the text runs from the end of one match to the end of the
-    next, so the lengths of the pieces add up to the places.
+    next, so the lengths of the pieces add up to the places. They are added up in
+    blocks of :data:`BLOCK` pieces first and then over the blocks, so that no
+    long list is extended match by match.
     """
     reach = F.lit(rf"(?s).*?(?:({pattern})|\z)")
     pieces = F.arrays_zip(F.regexp_extract_all(text, reach, F.lit(0)).alias("piece"),
                           F.regexp_extract_all(text, reach, F.lit(1)).alias("value"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
+    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(done: Column, x: Column) -> Column:
         at = done["at"] + F.length(x["piece"])
         span = F.struct((at - F.length(x["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), at.alias("stop"), x["value"].alias("value"))
         return F.struct(at.alias("at"), F.when(x["value"] == "", done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
 
-    return F.when(text.rlike(test), F.aggregate(pieces, start, add, lambda done: done["spans"])).otherwise(F.array().cast(SPANS))
+    def within_blocks(all_: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(all_, i, BLOCK), none, add))
+
+    def joined(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda known, b: F.concat(known, F.array(F.element_at(known, -1) + b["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), lambda b, before: F.transform(b["spans"], lambda s: F.struct(
+            (s["start"] + before).alias("start"), s["kind"].alias("kind"), (s["stop"] + before).alias("stop"), s["value"].alias("value")))))
+
+    # One-element arrays give the pieces and the blocks a name, so that they are worked out once.
+    spans = F.get(F.transform(F.transform(F.array(pieces), within_blocks), joined), F.lit(0))
+    return F.when(text.rlike(test), spans).otherwise(F.array().cast(SPANS))
 
 
 def _hot_windows(span: Column, window: int) -> Column:

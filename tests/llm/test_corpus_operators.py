@@ -199,6 +199,19 @@ def test_secret_counts_of_each_kind(spark, tmp_path):
     assert found == {1: (3, 1, 2), 2: (0, 0, 0)}
 
 
+def test_spans_of_random_texts_equal_a_plain_search(spark):
+    # Made-up credentials between random words.
+    pick = random.Random(8)
+    bits = ["password = hunter22", "é", "secret:'abc'", "0af1" * 6, "0af1" * 8, "AKIA" + "Q7" * 8, "AKIAQ7", "漢字", "token=", "word"]
+    texts = [" ".join(pick.choice(bits) for _ in range(n)) for n in (0, 3, 40, 300, 1500)]
+    rows = secret_scan.find_secrets(table(spark, enumerate(texts))).collect()
+    patterns = {"assign": secret_scan.ASSIGNED, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
+    for r in rows:
+        want = sorted((m.start(), kind, m.end()) for kind, p in patterns.items() for m in re.finditer(p, texts[r.doc_id])
+                      if kind != "assign" or len(m[2]) >= 6)
+        assert sorted((s.start, secret_scan.KINDS[s.kind], s.stop) for s in r.spans if s.kind < 3) == want
+
+
 def test_license_spellings(spark):
     full = licenses.KNOWN["MIT"][-1]
     rows = [(1, "Copyright (c) 2020 Somebody\n" + full.upper().replace("SUBLICENSE", "sub-license")), (2, "Text.\n  released under the MIT Licence!\nText."),
@@ -219,6 +232,8 @@ def test_whole_license_texts(spark):
 @pytest.mark.parametrize("page, text", [
     ("<nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two\n three<p>Fo<b>ur</b></article><footer>&copy; X</footer>", "A & B\nOne two three\nFour"),
     ("<div class='sidebar'>Side</div><div id=main><p>" + BASE + "</p></div><section class=comments><article>Nice!</article></section>", BASE),
+    ("<article><p>One<div class=main-menu>Menu</div><div class='text-ad'>Buy</div><p class=notice-text>Note</p>"
+     "<div class='main-content has-sidebar'>Two</div><div class=entry-header>Three</div></article>", "One\nTwo\nThree"),
     ("<script>if (a<b) '</p>'</script><article><p>Cut off &am", "Cut off &am"), ("<p>short</p>", ""), ("", ""), (None, ""),
     ("<article><p class=notice>Note<p>One</p><p>Two</p></article><p>Out", "One\nTwo"),
     ("<article><ul><li class=ad>Buy<li>One</ul><div><p class=promo>Buy</div>Two</article>", "One\nTwo"),
@@ -282,6 +297,20 @@ def test_quality_is_learnt_and_calibrated(spark):
     assert all((scores[i] >= 0.3) == (i % 3 > 0) for i in held)
 
 
+def test_other_columns_keep_their_values(spark):
+    """Columns named like those that the stages use inside come through every stage."""
+    texts = [(1, BASE), (2, BASE), (3, prose(7, 90)), (4, prose(8, 90))]
+    docs = spark.createDataFrame([(i, t, i * 10, f"d{i}", 5.0, f"c{i}") for i, t in texts],
+                                 "doc_id long, text string, _id long, _digest string, quality_score double, component_id string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    items = spark.createDataFrame([(1, texts[2][1])], "item_id long, text string")
+    left = quality.drop_low_quality(docs, labels)
+    for stage in (exact_dedup.drop_exact_copies, simhash.drop_near_copies, lambda d: decontaminate.drop_contaminated(d, items)):
+        left = stage(left)
+        assert left.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in left.collect()) == [(20, "d2", 5.0, "c2"), (40, "d4", 5.0, "c4")]
+
+
 def test_empty_tables(spark):
     empty, labels = table(spark, []), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
