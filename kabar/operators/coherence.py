@@ -63,21 +63,13 @@ def window_memberships(docs: DataFrame, terms: DataFrame, size: int | None,
         lo = F.greatest(F.col("_pos") - size + 1, F.lit(0))
         hi = F.least(F.col("_pos"), n_windows - 1)
     occ = occ.select(*group, doc, "term", lo.alias("lo"), hi.alias("hi"))
-    # Sort each (document, term) list of intervals and merge overlapping ones
-    # with a fold; lists are bounded by a term's occurrences in one document.
-    grouped = occ.groupBy(*group, doc, "term").agg(
-        F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("iv"))
-    empty = F.array().cast("array<struct<lo:int,hi:int>>")
-
-    def merge(acc: Column, x: Column) -> Column:
-        last = F.element_at(acc, -1)
-        return F.when(F.size(acc) == 0, F.array(x)).when(
-            x["lo"] <= last["hi"] + 1,
-            F.concat(F.slice(acc, 1, F.size(acc) - 1),
-                     F.array(F.struct(last["lo"].alias("lo"), F.greatest(last["hi"], x["hi"]).alias("hi")))),
-        ).otherwise(F.concat(acc, F.array(x)))
-
-    return grouped.select(*group, doc, "term", F.aggregate("iv", empty, merge).alias("runs"))
+    # Along a document both ends of the intervals only rise, so a run begins and
+    # ends where neighbouring intervals leave a gap: one look at each neighbour.
+    grouped = occ.groupBy(*group, doc, "term").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("iv"))
+    first = F.filter("iv", lambda x, i: (i == 0) | (x["lo"] > F.get("iv", i - 1)["hi"] + 1))
+    last = F.filter("iv", lambda x, i: (i == F.size("iv") - 1) | (F.get("iv", i + 1)["lo"] > x["hi"] + 1))
+    runs = F.zip_with(first, last, lambda a, b: F.struct(a["lo"].alias("lo"), b["hi"].alias("hi")))
+    return grouped.select(*group, doc, "term", runs.alias("runs"))
 
 
 def _covered(runs: Column) -> Column:
@@ -85,12 +77,18 @@ def _covered(runs: Column) -> Column:
 
 
 def _overlap(a: Column, b: Column) -> Column:
-    return F.aggregate(
-        a, F.lit(0).cast("long"),
-        lambda acc, x: acc + F.aggregate(
-            b, F.lit(0).cast("long"),
-            lambda acc2, y: acc2 + F.greatest(F.least(x["hi"], y["hi"]) - F.greatest(x["lo"], y["lo"]) + 1,
-                                              F.lit(0))))
+    """Windows in both lists of runs, by one sweep over all runs in order.
+
+    No two runs of one list overlap. So what a run shares with the runs before it
+    reaches from its own start to the farthest end seen so far.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("shared"), F.lit(-1).alias("reach"))
+
+    def sweep(done: Column, x: Column) -> Column:
+        shared = F.greatest(F.least(done["reach"], x["hi"]) - x["lo"] + 1, F.lit(0))
+        return F.struct((done["shared"] + shared).alias("shared"), F.greatest(done["reach"], x["hi"]).alias("reach"))
+
+    return F.aggregate(F.sort_array(F.concat(a, b)), start, sweep, lambda done: done["shared"])
 
 
 def cooccurrence_counts(docs: DataFrame, pairs: DataFrame, size: int | None, doc: str = "doc_id",

@@ -57,19 +57,26 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], name:
               .drop("_pid", "_mid", "_first", "_offset")
 
 
-def term_frequencies(corpus: DataFrame, by: Sequence[str] = ("segment",), doc: str = "doc_id") -> DataFrame:
-    """Per group and term: ``cf`` (occurrences) and ``df`` (documents containing it)."""
-    per_doc = (corpus.select(*by, doc, F.explode("tokens").alias("term"))
-               .groupBy(*by, doc, "term").agg(F.count(F.lit(1)).alias("n")))
-    return per_doc.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("df"), F.sum("n").alias("cf"))
+def term_frequencies(corpus: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Per group and term: ``cf`` (occurrences) and ``df`` (documents containing it).
+
+    Both are counted by one grouping, so that tasks combine a term's counts
+    before they send them.
+    """
+    def counted(tokens: Column, cf: int, df: int) -> Column:
+        return F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(cf).alias("cf"), F.lit(df).alias("df")))
+
+    both = F.concat(counted(F.col("tokens"), 1, 0), counted(F.array_distinct("tokens"), 0, 1))
+    return (corpus.select(*by, F.explode(both).alias("x")).groupBy(*by, F.col("x.term").alias("term"))
+            .agg(F.sum("x.df").alias("df"), F.sum("x.cf").alias("cf")))
 
 
-def build_dictionary(corpus: DataFrame, by: Sequence[str] = ("segment",), doc: str = "doc_id") -> DataFrame:
+def build_dictionary(corpus: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
     """Dense ``term_id`` per group, in order of cf descending then term; no pruning.
 
     Columns: ``*by, term_id, term, df, cf``.
     """
-    stats = term_frequencies(corpus, by, doc)
+    stats = term_frequencies(corpus, by)
     ranked = rank_within(stats, by, [F.col("cf").desc(), F.col("term").asc()], "term_id")
     return ranked.select(*by, "term_id", "term", "df", "cf")
 

@@ -99,3 +99,15 @@ def test_cp_ca_ranges(spark):
 
 def test_asymmetric_prior():
     assert [round(x, 6) for x in co.asymmetric_prior(2)] == [0.630602, 0.369398]
+
+
+def test_runs_of_a_long_document_equal_listed_windows(spark):
+    """Frequent words of a long document: their shared windows are found by sweeps whose work grows with the runs."""
+    rnd = random.Random(5)
+    tokens = [rnd.choice("abcdefghij" if i // 400 % 2 else "ghijklmnop") for i in range(4000)]
+    pairs = [("a", "b"), ("a", "g"), ("g", "k"), ("k", "b")]
+    singles, both, total = co.cooccurrence_counts(_docs(spark, [tokens]), spark.createDataFrame(pairs, "a string, b string"), 5)
+    windows = [set(tokens[i:i + 5]) for i in range(len(tokens) - 4)]
+    assert {r.term: r.n_term for r in singles.collect()} == {w: sum(w in x for x in windows) for w in "abgk"}
+    want = {p: sum(p[0] in x and p[1] in x for x in windows) for p in pairs}
+    assert {(r.a, r.b): r.n_ab for r in both.collect()} == want and total.first().total == len(windows)
