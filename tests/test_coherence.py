@@ -95,6 +95,8 @@ def test_cp_ca_ranges(spark):
     got = {r.measure: r.value for r in out.collect()}
     assert set(got) == {"c_p", "c_a"}
     assert all(-1.0 <= v <= 1.0 for v in got.values())
+    # Fitelson's measure by hand: bb given aa 1, cc given aa -1/2, cc given bb 0.
+    assert abs(got["c_p"] - 1 / 6) < 1e-9
 
 
 def test_asymmetric_prior():

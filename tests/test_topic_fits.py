@@ -104,6 +104,10 @@ def test_grid_jobs_obey_their_laws(spark, small, tmp_path, monkeypatch):
     from kabar.plans import papers, topic_models
 
     monkeypatch.setattr(topic_models, "PASSES", 2)
+    terms = topic_models.fit_lda(spark, small, k=3).collect()
+    assert {(r.topics, r.alpha, r.beta) for r in terms} == {(3, "asymmetric", "symmetric")}
+    assert len({(r.segment, r.topic, r["rank"]) for r in terms}) == len(terms) == 6 * 3 * 10 and all(0 < r.weight < 1 for r in terms)
+
     grid = {"ks": [2, 10], "alphas": ["0.01", "symmetric"], "betas": ["0.91", "symmetric"]}
     rows = topic_models.tuned_topic_models(spark, small, **grid, out_dir=str(tmp_path / "tuned")).collect()
     assert len(rows) == len({r.segment for r in rows}) == 6
