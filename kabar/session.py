@@ -66,6 +66,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/kabar/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Rewritten:
+    """A table that every step of an iteration writes anew; the step before is removed once the next is complete.
+
+    Only folders that this object has made itself are ever removed.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self._path: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._path
+        path = scratch_path(spark, self.name)
+        df.write.mode("errorifexists").parquet(path)
+        self._path = path
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet in shared scratch space and read it back.
 

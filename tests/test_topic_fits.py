@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
@@ -100,6 +101,16 @@ def test_finds_the_themes_as_spark_ml_does(corpora, dictionary):
         assert all(abs(match[term] - weight) < 0.05 for term, weight in mine.items())
 
 
+def test_only_the_last_weights_are_kept(spark):
+    from kabar.session import Rewritten
+
+    table = Rewritten("numbers")
+    first = table.write(spark.range(3))
+    folder = os.path.dirname(first.inputFiles()[0].removeprefix("file://"))
+    assert os.path.exists(folder)
+    assert table.write(first.selectExpr("id + 1 as id")).agg({"id": "sum"}).first()[0] == 6 and not os.path.exists(folder)
+
+
 def test_grid_jobs_obey_their_laws(spark, small, tmp_path, monkeypatch):
     from kabar.plans import papers, topic_models
 
