@@ -112,11 +112,12 @@ def track_keywords(df: DataFrame, words: Sequence[str], col: str = "text",
     return keyword_mentions(df, words, col, keep)
 
 
-def enrich_posts(accepted: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def enrich_posts(accepted: DataFrame, stop_words: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The stored-post projection of accepted messages (see :data:`kabar.schemas.POSTS`).
 
     A ``sentiment`` column computed by a model (see
     :func:`kabar.operators.sentiment.predict`) is kept; without it the column is null.
+    ``keep`` names further columns to carry along.
     """
     sentiment = F.col("sentiment") if "sentiment" in accepted.columns else None
     return accepted.select(
@@ -128,6 +129,7 @@ def enrich_posts(accepted: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         "user_created_at",
         tx.strip_non_ascii("user_location").alias("user_location"),
         tx.strip_non_ascii("user_description").alias("user_description"),
+        *keep,
     )
 
 

@@ -169,6 +169,13 @@ def fit_sentiment(train: DataFrame, stop_words: Sequence[str] = (), text: str =
     Vocabulary and IDF come from ``train`` only.  A class absent from
     ``train`` gets no pairwise model and is never predicted.
     """
+    return fit_penalties(train, [c], stop_words, text, label, max_iter, names)[c]
+
+
+def fit_penalties(train: DataFrame, penalties: Sequence[float], stop_words: Sequence[str] = (), text: str = "tweet_text",
+                  label: str = "sentiment_code", max_iter: int = 100,
+                  names: dict[int, str] = SENTIMENT_CODES) -> dict[float, PipelineModel]:
+    """The model of :func:`fit_sentiment` for each penalty; they share one vocabulary and one set of vectors."""
     train = train.select(F.col(text).alias(MODEL_INPUT), label)
     normalise = SQLTransformer(statement=(
         f"SELECT *, {normalize_training_sql('_text_in', stop_words)} AS _normalized FROM "
@@ -186,7 +193,8 @@ def fit_sentiment(train: DataFrame, stop_words: Sequence[str] = (), text: str =
     tf.unpersist()
     present = sorted(r[0] for r in vectors.select(label).distinct().collect())
     pairs = list(itertools.combinations(present, 2))
-    def fit_pair(i: int):
+
+    def fit_pair(c: float, i: int):
         a, b = pairs[i]
         rows = vectors.filter(F.col(label).isin(a, b)).select(
             (F.col(label) == a).cast("double").alias("_y"), "_tfidf")
@@ -197,11 +205,31 @@ def fit_sentiment(train: DataFrame, stop_words: Sequence[str] = (), text: str =
         return svc.fit(rows)
 
     # The pairwise fits are independent distributed jobs; submit them together.
-    with ThreadPoolExecutor(max_workers=max(1, len(pairs))) as pool:
-        svms = list(pool.map(fit_pair, range(len(pairs))))
+    with ThreadPoolExecutor(max_workers=max(1, min(16, len(pairs) * len(penalties)))) as pool:
+        fits = {c: [pool.submit(fit_pair, c, i) for i in range(len(pairs))] for c in penalties}
+        svms = {c: [f.result() for f in of_penalty] for c, of_penalty in fits.items()}
     vectors.unpersist()
     vote = SQLTransformer(statement=_vote_sql(pairs, present, names))
-    return PipelineModel(stages=[*features.stages, smoothed, norm, *svms, vote])
+    return {c: PipelineModel(stages=[*features.stages, smoothed, norm, *svms[c], vote]) for c in penalties}
+
+
+def cross_validate(train: DataFrame, fold: Column, folds: int, penalties: Sequence[float], stop_words: Sequence[str] = (),
+                   text: str = "tweet_text", label: str = "sentiment_code") -> dict[float, float | None]:
+    """For each penalty the share of rows whose class is predicted by a model of the other folds.
+
+    ``fold`` gives each row a number from 0 to ``folds - 1``. A fold's vocabulary,
+    IDF and weights come from the other folds alone. Without rows the share is null.
+    """
+    hits, rows = dict.fromkeys(penalties, 0), 0
+    for k in range(folds):
+        held_out = train.filter(fold == k)
+        size = held_out.count()
+        if not size:
+            continue
+        rows += size
+        for c, model in fit_penalties(train.filter(fold != k), penalties, stop_words, text, label).items():
+            hits[c] += predict(model, held_out, text, [label]).filter(F.col("predicted_code") == F.col(label)).count()
+    return {c: hits[c] / rows if rows else None for c in penalties}
 
 
 def predict(model: PipelineModel, df: DataFrame, text: str = MODEL_INPUT,

@@ -132,3 +132,8 @@ def topic_distances(phi: DataFrame) -> DataFrame:
 
     return x.groupBy(F.col("p.topic_a").alias("topic_a"), F.col("p.topic_b").alias("topic_b")) \
             .agg((F.sum(kl(ps)) / 2 + F.sum(kl(pt)) / 2).alias("js"))
+
+
+def main_topics(theta: DataFrame, doc: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``*doc, topic``: the largest topic of each document's mixture, the lowest number on a tie."""
+    return theta.groupBy(*doc).agg(F.max_by("topic", F.struct("prob", -F.col("topic"))).alias("topic"))

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kabar.operators.sentiment import predict
 from kabar.plans.sentiment import sentiment_model
 from kabar.session import scratch_path
-from kabar.sources.streams import file_sink, read_line_stream, run_to_end, table_stream
-from kabar.sources.tables import stop_word_list
-from kabar.streaming import ingest, monitor
+from kabar.sources.streams import file_sink, path_exists, read_line_stream, read_stream, run_to_end, table_stream
+from kabar.sources.tables import read_table, stop_word_list
+from kabar.streaming import ingest, monitor, sync
 
 MONITOR_TRIGGER = "5 seconds"
 
@@ -112,6 +112,19 @@ def score_post_stream(spark: SparkSession, base: str, out_dir: str | None = None
     return spark.read.parquet(os.path.join(root, "scores")).select("feed_offset", "sentiment")
 
 
+def live_sentiment_timeline(spark: SparkSession, base: str, out_dir: str | None = None,
+                            model_path: str | None = None) -> DataFrame:
+    """Accepted feed posts per class and UTC hour in which they were written.
+
+    Hours are published after every batch and corrected by posts that arrive late.
+    """
+    root = out_dir or scratch_path(spark, "live_sentiment_timeline")
+    model = sentiment_model(spark, base, model_path)
+    posts = ingest.score_stream(table_stream(spark, base, "post_feed"), model, keep=["created_at"])
+    run_to_end(monitor.start_sentiment_timeline(posts, os.path.join(root, "hours"), os.path.join(root, "checkpoint")))
+    return monitor.sentiment_timeline(spark, os.path.join(root, "hours")).withColumnRenamed("start", "hour_start")
+
+
 def export_clean_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Clean text of every accepted feed post written as text lines, exactly once."""
     root = out_dir or scratch_path(spark, "export_clean_lines")
@@ -121,6 +134,26 @@ def export_clean_lines(spark: SparkSession, base: str, out_dir: str | None = Non
     return spark.read.text(os.path.join(root, "lines"))
 
 
+def sync_posts_table(spark: SparkSession, base: str, out_dir: str | None = None, model_path: str | None = None,
+                     parts: int | None = None) -> DataFrame:
+    """The stored posts brought up to date from the feed's messages as JSON-lines files.
+
+    Posts that the table lacks are added, once each, and posts whose deletion the
+    feed announces are removed. With the same ``out_dir`` a later run takes only new files.
+    ``parts`` (default: the number of shuffle partitions) is fixed when the table is made.
+    """
+    root = out_dir or scratch_path(spark, "sync_posts_table")
+    files, table = os.path.join(root, "feed"), os.path.join(root, "table")
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    messages = read_table(spark, base, "post_feed").select("feed_offset", "payload")
+    if not path_exists(spark, os.path.join(files, "_SUCCESS")):
+        messages.write.mode("overwrite").json(files)
+    sync.create_table(read_table(spark, base, "post_archive"), table, parts)
+    run_to_end(sync.start_sync(read_stream(spark, files, messages.schema, "json"), sentiment_model(spark, base, model_path),
+                               stop_word_list(spark, base, "id"), table, os.path.join(root, "checkpoint"), parts))
+    return sync.read_table(spark, table)
+
+
 def relay_monitor(spark: SparkSession, base: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Two live jobs in a row: one relays accepted feed messages as clean text lines,
     the other reads only these lines and publishes their all-time top ten words.

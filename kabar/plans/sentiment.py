@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from kabar.functions import text as tx
 from kabar.operators import sentiment as st
-from kabar.session import scratch_path
+from kabar.session import materialize, scratch_path
 from kabar.sources.streams import path_exists
 from kabar.sources.tables import read_table, stop_word_list
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
+#: Penalties to choose from, and the one a classifier has untuned.
+PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
+UNTUNED = 1.0
 
 
 def labelled(spark: SparkSession, base: str) -> DataFrame:
@@ -40,12 +44,16 @@ def tfidf_vectors(spark: SparkSession, base: str) -> DataFrame:
     return st.tfidf_table(labelled(spark, base), "sample_id", "tweet_text")
 
 
-def train_classifier(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> tuple[PipelineModel, DataFrame]:
-    """(model fitted on the train part, held-out test rows)."""
+def _split(spark: SparkSession, base: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(train, test) parts of the eligible labelled posts."""
     rows = st.eligible_labelled(labelled(spark, base))
     is_test = st.test_membership("sample_id", seed, TEST_FRACTION)
-    train = rows.filter(~is_test)
-    test = rows.filter(is_test)
+    return rows.filter(~is_test), rows.filter(is_test)
+
+
+def train_classifier(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> tuple[PipelineModel, DataFrame]:
+    """(model fitted on the train part, held-out test rows)."""
+    train, test = _split(spark, base, seed)
     model = st.fit_sentiment(train, stop_word_list(spark, base, "id"))
     return model, test
 
@@ -65,6 +73,31 @@ def train_sentiment_classifier(spark: SparkSession, base: str, model_dir: str |
     return st.classification_report(scored, "sentiment_code", "predicted_code")
 
 
+def tune_sentiment_classifier(spark: SparkSession, base: str, model_dir: str | None = None, penalties: Sequence[float] = PENALTIES,
+                              folds: int = 5, seed: int = SPLIT_SEED) -> DataFrame:
+    """Choose the classifier's penalty by cross-validation on the train part and refit with it.
+
+    One row for each penalty ``c``: its ``cv_accuracy``, whether it was
+    ``chosen`` (the best, the lowest on a tie), and for the chosen one and the
+    untuned 1 the ``test_accuracy`` on the held-out part, which has no say in the
+    choice. The chosen model is saved in ``model`` below ``model_dir`` (default: scratch space).
+    """
+    train, test = _split(spark, base, seed)
+    words = stop_word_list(spark, base, "id")
+    train = materialize(train, "train")
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "sample_id"), F.lit(folds))
+    scores = st.cross_validate(train, fold, folds, penalties, words)
+    chosen = min(penalties, key=lambda c: (-(scores[c] or 0), c))
+    models = st.fit_penalties(train, sorted({chosen, UNTUNED}), words)
+    st.save_model(models[chosen], os.path.join(model_dir or scratch_path(spark, "tuned_classifier"), "model"))
+    accuracy = {}
+    for c, model in models.items():
+        scored = st.predict(model, test, "tweet_text", ["sentiment_code"])
+        accuracy[c] = scored.agg(st.accuracy(scored, "sentiment_code", "predicted_code")).first()[0]
+    rows = [(float(c), scores[c], c == chosen, accuracy.get(c)) for c in penalties]
+    return spark.createDataFrame(rows, "c double, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def sentiment_model(spark: SparkSession, base: str, model_path: str | None = None) -> PipelineModel:
     """A saved model when ``model_path`` holds one, else one trained on the labelled posts."""
     if model_path and path_exists(spark, model_path):

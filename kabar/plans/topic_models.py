@@ -209,6 +209,25 @@ def tuned_topic_models(spark: SparkSession, base: str, ks: Sequence[int] = tunin
     return rows.select(*MODEL_KEYS, "coherence", "base_coherence", "gain")
 
 
+def topics_across_sentiments(spark: SparkSession, base: str, k: int = BASE_TOPICS, out_dir: str | None = None) -> DataFrame:
+    """One topic model over all stored posts: each topic's posts per sentiment class, with their share of the topic.
+
+    A post's topic is the largest of its mixture, the lowest number on a tie, and
+    null for a post without tokens. The ten top terms of each topic, to read the
+    numbers by, are written to ``topic_terms`` below ``out_dir`` (default: scratch space).
+    """
+    corpus = topics.whole_corpus(spark, base)
+    dictionary = materialize(cp.build_dictionary(corpus), "dictionary")
+    documents = tf.split_documents(corpus, dictionary)
+    settings = [tf.Setting(s, k, "symmetric", "symmetric") for s in _segments(dictionary)]
+    models = tf.fit_topic_models(documents, dictionary, settings, PASSES, SEED)
+    tf.top_terms(models, dictionary, 10).select("topic", "rank", "term", "weight").write.parquet(
+        os.path.join(out_dir or scratch_path(spark, "topics_across_sentiments"), "topic_terms"))
+    main = tv.main_topics(tf.document_topics(models, documents, dictionary), ("doc_id",))
+    posts = corpus.join(main, "doc_id", "left").groupBy("topic", "sentiment").agg(F.count("*").alias("posts"))
+    return posts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("topic")))
+
+
 def refit_best_topics(spark: SparkSession, base: str) -> DataFrame:
     """Refit each segment's model with its best saved grid setting; ten top terms per topic.
 
@@ -315,7 +334,7 @@ def topic_timeline(spark: SparkSession, base: str, k: int = BASE_TOPICS, out_dir
     m = segment_model_tables(spark, base, k)
     tv.rank_terms(m["phi"], 10, ("segment",)).write.partitionBy("segment").parquet(
         os.path.join(out_dir or scratch_path(spark, "topic_timeline"), "topic_terms"))
-    main = m["theta"].groupBy("segment", "doc_id").agg(F.max_by("topic", F.struct("prob", -F.col("topic"))).alias("main"))
+    main = tv.main_topics(m["theta"], ("segment", "doc_id")).withColumnRenamed("topic", "main")
     docs = m["corpora"].join(main, ["segment", "doc_id"], "left")
     posts = (docs.groupBy("segment", format_time("created_at", "yyyy-MM-dd").cast("date").alias("day"),
                           F.when(F.size("tokens") > 0, F.col("main")).cast("int").alias("topic"))

@@ -50,15 +50,21 @@ def fit_phrases(spark: SparkSession, base: str) -> DataFrame:
     return ph.fit_phrases(counts, ["sentiment"], PHRASE_MIN_COUNT, PHRASE_THRESHOLD)
 
 
-def _merge_level(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Learn phrases on ``docs`` per class and merge them; returns (merged docs, phrases)."""
-    counts = materialize(ph.phrase_counts(docs, by=["sentiment"]), "phrase_counts")
-    phrases = materialize(ph.fit_phrases(counts, ["sentiment"], PHRASE_MIN_COUNT, PHRASE_THRESHOLD),
-                          "phrases")
-    merged = ph.apply_phrases(docs, phrases, by=["sentiment"], keep=["post_id", "created_at"])
+def _merge_level(docs: DataFrame, by: str = "sentiment",
+                 keep: Sequence[str] = ("post_id", "created_at")) -> tuple[DataFrame, DataFrame]:
+    """Learn phrases on ``docs`` for each value of ``by`` and merge them; returns (merged docs, phrases)."""
+    counts = materialize(ph.phrase_counts(docs, by=[by]), "phrase_counts")
+    phrases = materialize(ph.fit_phrases(counts, [by], PHRASE_MIN_COUNT, PHRASE_THRESHOLD), "phrases")
+    merged = ph.apply_phrases(docs, phrases, by=[by], keep=keep)
     return materialize(merged, "merged"), phrases
 
 
+def whole_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """``segment, doc_id, sentiment, tokens`` of every stored post as one segment, with phrases learnt over all of them."""
+    docs = archive_corpus(spark, base).withColumn("segment", F.lit("all"))
+    return _merge_level(docs, "segment", ["sentiment"])[0]
+
+
 def phrase_levels(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Bigram and trigram documents of every post, with their phrase tables."""
     docs = archive_corpus(spark, base)

@@ -75,9 +75,9 @@ def read_posts_output(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "posts")).select(*POSTS.fieldNames())
 
 
-def score_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    """``feed_offset, sentiment`` of every accepted message, scored once."""
+def score_stream(messages: DataFrame, model: PipelineModel, keep: Sequence[str] = ("feed_offset",)) -> DataFrame:
+    """``*keep, sentiment`` of every accepted message, scored once."""
     accepted, _ = feed.split_invalid_posts(messages)
-    return st.predict(model, accepted, text="text", keep=["feed_offset"]).select("feed_offset", "sentiment")
+    return st.predict(model, accepted, text="text", keep=keep).select(*keep, "sentiment")
 
 

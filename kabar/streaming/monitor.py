@@ -93,6 +93,25 @@ def running_sentiment_counts(stream: DataFrame, out_dir: str, checkpoint: str, c
     return start_running_counts(keys, ["sentiment"], out_dir, checkpoint, trigger, "posts")
 
 
+def start_sentiment_timeline(posts: DataFrame, out_dir: str, checkpoint: str, every: str = "1 hour",
+                             trigger: str | None = None) -> StreamingQuery:
+    """Posts per class and time of writing; :func:`sentiment_timeline` reads them from ``out_dir``.
+
+    ``posts`` has ``created_at`` and ``sentiment``. There is no watermark: a post
+    counts however late it arrives, and corrects what was published for its time.
+    So state holds one number for each class and ``every`` of the whole stream.
+    """
+    keys = posts.select(F.window("created_at", every).start.alias("start"), "sentiment")
+    return start_running_counts(keys, ["start", "sentiment"], out_dir, checkpoint, trigger)
+
+
+def sentiment_timeline(spark: SparkSession, out_dir: str, classes: Sequence[str] = SENTIMENT_CLASSES) -> DataFrame:
+    """The published timeline: ``start``, its ``posts`` and one count per class."""
+    counts = current_counts(spark, out_dir, ["start", "sentiment"])
+    of_class = [F.coalesce(F.sum(F.when(F.col("sentiment") == c, F.col("n"))), F.lit(0)).alias(c) for c in classes]
+    return counts.groupBy("start").agg(F.sum("n").alias("posts"), *of_class)
+
+
 def start_top_words(stream: DataFrame, out_dir: str, checkpoint: str, k: int = 10, col: str = "clean_text",
                     trigger: str | None = "5 seconds") -> StreamingQuery:
     """Replace the table of all-time top-k words after every micro-batch.

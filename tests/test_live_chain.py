@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from kabar.operators import counts
-from kabar.plans import live, topic_models
+from kabar.plans import live, topic_models, topics
 from kabar.streaming import monitor
 
 
@@ -39,3 +40,18 @@ def test_timeline_holds_every_post_of_each_day(spark, small, tmp_path):
     assert len(days) == 2 * len(want)
     terms = spark.read.parquet(str(tmp_path / "topic_terms"))
     assert terms.groupBy("segment", "topic").count().filter("count > 10").count() == 0
+
+
+def test_topics_across_sentiments_count_every_post(spark, small, tmp_path):
+    rows = topic_models.topics_across_sentiments(spark, small, out_dir=str(tmp_path)).collect()
+    per_class, share = Counter(), Counter()
+    for r in rows:
+        per_class[r.sentiment] += r.posts
+        share[r.topic] += r.share
+    posts = spark.read.parquet(os.path.join(small, "post_archive.parquet"))
+    assert per_class == {r.sentiment: r["count"] for r in posts.groupBy("sentiment").count().collect()}
+    assert all(abs(s - 1) < 1e-9 for s in share.values())
+    wordless = topics.archive_tokens(spark, small).filter(F.size("tokens") == 0).count()
+    assert sum(r.posts for r in rows if r.topic is None) == wordless
+    terms = spark.read.parquet(str(tmp_path / "topic_terms"))
+    assert terms.groupBy("topic").count().filter("count != 10").count() == 0

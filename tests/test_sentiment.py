@@ -7,6 +7,7 @@ import tempfile
 
 
 from kabar.operators import sentiment as st
+from kabar.plans import sentiment as plans
 
 
 def test_report_example(spark):
@@ -66,3 +67,18 @@ def test_model_scores_a_stream(spark, tmp_path):
     q.awaitTermination()
     got = {r.text: r.sentiment for r in spark.sql("SELECT * FROM scored_stream").collect()}
     assert got == {"aa bb": "negatif", "cc dd": "positif"}
+
+
+def test_penalty_is_chosen_by_cross_validation(spark, tmp_path):
+    # Made-up posts: five of six follow their words, so that every penalty beats chance.
+    words = {-1: "buruk jelek", 0: "biasa saja", 1: "bagus hebat"}
+    rows = [(i, words[(i + (i % 6 == 0)) % 3 - 1], i % 3 - 1) for i in range(120)]
+    spark.createDataFrame(rows, "sample_id long, tweet_text string, sentiment_code int").write.parquet(str(tmp_path / "labelled_posts.parquet"))
+    spark.createDataFrame([("yang", "id")], "word string, lang string").write.parquet(str(tmp_path / "stop_words.parquet"))
+    got = {r.c: r for r in plans.tune_sentiment_classifier(spark, str(tmp_path), str(tmp_path / "out"), (0.1, 1.0), folds=2).collect()}
+    best = max(r.cv_accuracy for r in got.values())
+    assert [c for c, r in got.items() if r.chosen] == [min(c for c, r in got.items() if r.cv_accuracy == best)]
+    assert all(0.6 < r.cv_accuracy <= 1 for r in got.values())
+    report = plans.train_sentiment_classifier(spark, str(tmp_path), str(tmp_path / "untuned")).first()
+    assert got[1.0].test_accuracy == report.accuracy
+    assert st.load_model(str(tmp_path / "out" / "model")).stages
