@@ -14,14 +14,14 @@ batch replayed after a failure overwrites its own output and never doubles it,
 and each batch reads a fixed number of earlier files:
 
 * the top-k table has two partitions, written in turn; the newer one counts,
-* changed counts go to one of ``UPDATE_PARTS`` partitions in turn, and once in
-  each turn all of them are merged into one,
-* the history keeps one small partition for each batch.
+* changed counts and the history go to one of ``UPDATE_PARTS`` partitions in
+  turn, and once in each turn all of them are merged into one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-#: Batches whose changed counts are kept before they are merged.
+#: Batches whose rows are kept in partitions of their own before they are merged.
 UPDATE_PARTS = 64
 
 
@@ -55,6 +55,12 @@ def _read_part(spark: SparkSession, path: str, column: str, part: int, schema: s
     return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
 
 
+def _place(batch_id: int) -> int:
+    """The partition of a batch. The first batch of a turn also takes over all rows before it, and a later turn doesn't replace them at once."""
+    turn, part = divmod(batch_id, UPDATE_PARTS)
+    return part if part or not turn else -1 - turn % 2
+
+
 def start_running_counts(keys: DataFrame, key_cols: Sequence[str], out_dir: str, checkpoint: str,
                          trigger: str | None = None, count_col: str = "n") -> StreamingQuery:
     """All-time row count per key of a stream; :func:`current_counts` reads them from ``out_dir``."""
@@ -62,13 +68,13 @@ def start_running_counts(keys: DataFrame, key_cols: Sequence[str], out_dir: str,
     counts = keys.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(count_col))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        turn, part = divmod(batch_id, UPDATE_PARTS)
-        if part or not turn:
+        part = _place(batch_id)
+        if part >= 0:
             return _replace_part(batch, out_dir, "part", part)
         # The merged counts of the turn before stay until this batch has written its own.
         known = spark.read.schema(batch.schema).parquet(out_dir).select(*batch.columns).unionByName(batch)
         merged = known.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))
-        return _replace_part(merged, out_dir, "part", -1 - turn % 2)
+        return _replace_part(merged, out_dir, "part", part)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return with_trigger(writer, trigger).start()
@@ -145,14 +151,16 @@ def start_sentiment_history(stream: DataFrame, out_dir: str, checkpoint: str, co
     spark = stream.sparkSession
     counts = stream.select(F.col(col).alias("sentiment")).filter(F.col("sentiment").isin(*classes)) \
                    .groupBy("sentiment").agg(F.count(F.lit(1)).alias("posts"))
-    schema = ", ".join(f"{c} long" for c in classes)
+    schema = "batch_id long, ts timestamp, " + ", ".join(f"{c} long" for c in classes)
 
     def append(changed: DataFrame, batch_id: int) -> None:
-        before = _read_part(spark, out_dir, "batch_id", batch_id - 1, schema).first()
+        before = _read_part(spark, out_dir, "part", _place(batch_id - 1), schema).filter(F.col("batch_id") == batch_id - 1).first()
         updates = {r.sentiment: r.posts for r in changed.collect()}
         totals = [max(before[c] if before else 0, updates.get(c, 0)) for c in classes]
-        row = spark.createDataFrame([tuple(totals)], schema)
-        _replace_part(row.select(F.current_timestamp().alias("ts"), *classes), out_dir, "batch_id", batch_id)
+        row = spark.createDataFrame([(batch_id, datetime.now(timezone.utc), *totals)], schema)
+        if _place(batch_id) < 0:
+            row = sentiment_history(spark, out_dir, classes).filter(F.col("batch_id") < batch_id).unionByName(row).coalesce(1)
+        _replace_part(row, out_dir, "part", _place(batch_id))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     return with_trigger(writer, trigger).start()
@@ -160,4 +168,5 @@ def start_sentiment_history(stream: DataFrame, out_dir: str, checkpoint: str, co
 
 def sentiment_history(spark: SparkSession, out_dir: str, classes: Sequence[str] = SENTIMENT_CLASSES) -> DataFrame:
     """The appended history: ``batch_id, ts`` and one total per class."""
-    return spark.read.parquet(out_dir).select("batch_id", "ts", *classes)
+    # A merged row also stays in its first place until a later batch takes that.
+    return spark.read.parquet(out_dir).select("batch_id", "ts", *classes).dropDuplicates(["batch_id"])

@@ -49,9 +49,10 @@ def test_running_counts_survive_restart(spark, small, tmp_path, monkeypatch, upd
     assert parts == ({0, 1, 2, 3} if update_parts == 64 else {0, 1, -2})
 
 
-def test_top_words_and_history_follow_batches(spark, small, tmp_path):
+def test_top_words_and_history_follow_batches(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitor, "UPDATE_PARTS", 2)
     src = os.path.join(small, "post_archive.parquet")
-    schema = _split_table(spark, src, str(tmp_path / "in"), 3)
+    schema = _split_table(spark, src, str(tmp_path / "in"), 6)
     stream = read_stream(spark, str(tmp_path / "in"), schema, max_files_per_trigger=1)
     top = monitor.start_top_words(stream, str(tmp_path / "top"), str(tmp_path / "ck1"), 10, trigger=None)
     hist = monitor.start_sentiment_history(stream, str(tmp_path / "hist"), str(tmp_path / "ck2"), trigger=None)
@@ -63,7 +64,8 @@ def test_top_words_and_history_follow_batches(spark, small, tmp_path):
     assert got == want
     assert sorted(p.name for p in (tmp_path / "top").glob("part=*")) == ["part=0", "part=1"]
     rows = monitor.sentiment_history(spark, str(tmp_path / "hist")).orderBy("batch_id").collect()
-    assert [r.batch_id for r in rows] == [0, 1, 2]
+    assert [r.batch_id for r in rows] == [0, 1, 2, 3, 4, 5]
+    assert {p.name for p in (tmp_path / "hist").glob("part=*")} == {"part=0", "part=1", "part=-1", "part=-2"}
     for a, b in zip(rows, rows[1:]):
         assert a.negatif <= b.negatif and a.netral <= b.netral and a.positif <= b.positif and a.ts <= b.ts
     totals = counts.sentiment_totals_wide(batch).first()
