@@ -94,7 +94,8 @@ def start_sync(messages: DataFrame, model: PipelineModel, stop_words: Sequence[s
     """Apply a stream of ``feed_offset, payload`` messages to the table at ``path``, see :func:`create_table`.
 
     Messages that are neither a valid post nor a deletion change nothing. ``parts``
-    must be the number that the table was created with. A batch reads and
+    must be the number that the table was created with, and ``checkpoint`` belongs
+    to this table alone, since its batches number the versions. A batch reads and
     rewrites the parts whose posts it touches. The last two versions of a part
     stay, for readers that began before; older ones are removed if this query wrote them.
     """
