@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 from kabar.operators import coherence as co
 
@@ -113,3 +114,16 @@ def test_runs_of_a_long_document_equal_listed_windows(spark):
     assert {r.term: r.n_term for r in singles.collect()} == {w: sum(w in x for x in windows) for w in "abgk"}
     want = {p: sum(p[0] in x and p[1] in x for x in windows) for p in pairs}
     assert {(r.a, r.b): r.n_ab for r in both.collect()} == want and total.first().total == len(windows)
+
+
+def test_pairs_are_counted_inside_their_document(spark):
+    """Runs are never joined with runs by document: what is sent grows with the words of a document, not with its pairs."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = _docs(spark, [["a", "b", "c"], ["b", "a"], ["c"], []])
+        _, both, _ = co.cooccurrence_counts(docs, spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a"), ("b", "b")], "a string, b string"), None)
+        plan = both._jdf.queryExecution().executedPlan().toString()
+        assert {(r.a, r.b): r.n_ab for r in both.collect()} == {("a", "b"): 2, ("b", "a"): 2, ("c", "a"): 1, ("b", "b"): 2}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"SortMergeJoin \[[^\]]*doc_id", plan)
