@@ -133,3 +133,13 @@ def test_grid_jobs_obey_their_laws(spark, small, tmp_path, monkeypatch):
     clipped = papers.clipped_paper_grid(spark, small, **grid).collect()
     assert len(clipped) == 4 * 8 and {r.validation_set for r in clipped} == {f"{p}% Corpus" for p in (25, 50, 75, 100)}
     assert all(-1 <= r.coherence <= 1 for r in clipped)
+
+
+def test_paper_grid_scores_are_those_of_the_whole_clipped_set(spark, small, monkeypatch):
+    from kabar.plans import papers, topic_models
+
+    monkeypatch.setattr(topic_models, "PASSES", 1)
+    grid = {"ks": [2, 3], "alphas": ["0.31"], "betas": ["symmetric"]}
+    rows = {(r.topics, r.alpha, r.beta): r.coherence for r in papers.tune_paper_grid(spark, small, **grid).collect()}
+    whole = papers.clipped_paper_grid(spark, small, **grid).filter("validation_set = '100% Corpus'").collect()
+    assert len(whole) == 2 and rows == pytest.approx({(r.topics, r.alpha, r.beta): r.coherence for r in whole})
