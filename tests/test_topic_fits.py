@@ -143,3 +143,19 @@ def test_paper_grid_scores_are_those_of_the_whole_clipped_set(spark, small, monk
     rows = {(r.topics, r.alpha, r.beta): r.coherence for r in papers.tune_paper_grid(spark, small, **grid).collect()}
     whole = papers.clipped_paper_grid(spark, small, **grid).filter("validation_set = '100% Corpus'").collect()
     assert len(whole) == 2 and rows == pytest.approx({(r.topics, r.alpha, r.beta): r.coherence for r in whole})
+
+
+def test_explorer_tables_need_no_model_on_the_driver(spark, corpora, dictionary, monkeypatch):
+    from kabar.plans import topic_models
+
+    def refuse(*_):
+        raise AssertionError("a model whose matrix is kept on the driver")
+
+    monkeypatch.setattr(lda, "fit_lda", refuse)
+    monkeypatch.setattr(topic_models, "PASSES", 2)
+    monkeypatch.setattr(topic_models, "segment_inputs", lambda *_: (corpora, dictionary))
+    m = topic_models.segment_model_tables(spark, "", 3)
+    shares = {(r.segment, r.topic): r[2] for r in m["phi"].groupBy("segment", "topic").agg({"weight": "sum"}).collect()}
+    assert shares == pytest.approx({(s, t): 1 for s in ("big", "small") for t in range(3)})
+    assert sum(r.prob for r in m["theta"].collect()) == pytest.approx(150)
+    assert len(topic_models.segment_topic_summary(spark, "", 3, n=5).collect()) == 2 * 3 * 5
