@@ -38,6 +38,8 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MODEL_INPUT = "text"
 # The largest size that CountVectorizer takes, so that no term is left out.
 MAX_VOCABULARY = (1 << 31) - 1
+#: Training rows of one partition. Every iteration of a fit is a job, and small ones cost more to start than to run.
+FIT_ROWS = 1 << 16
 
 
 # --------------------------------------------------------------------------
@@ -189,16 +191,18 @@ def fit_penalties(train: DataFrame, penalties: Sequence[float], stop_words: Sequ
     smoothed = ElementwiseProduct(scalingVec=DenseVector([v + 1.0 for v in idf_model.idf.toArray()]),
                                   inputCol="_tf", outputCol="_tfidf_raw")
     norm = Normalizer(inputCol="_tfidf_raw", outputCol="_tfidf", p=2.0)
-    vectors = norm.transform(smoothed.transform(tf)).select(label, "_tfidf").persist()
+    vectors = (norm.transform(smoothed.transform(tf)).select(label, "_tfidf")
+               .coalesce(idf_model.numDocs // FIT_ROWS + 1).persist())
+    sizes = {r[label]: r["count"] for r in vectors.groupBy(label).count().collect()}
     tf.unpersist()
-    present = sorted(r[0] for r in vectors.select(label).distinct().collect())
+    present = sorted(sizes)
     pairs = list(itertools.combinations(present, 2))
 
     def fit_pair(c: float, i: int):
         a, b = pairs[i]
         rows = vectors.filter(F.col(label).isin(a, b)).select(
             (F.col(label) == a).cast("double").alias("_y"), "_tfidf")
-        n_pair = rows.count()
+        n_pair = sizes[a] + sizes[b]
         svc = LinearSVC(featuresCol="_tfidf", labelCol="_y", predictionCol=f"pair_{i}",
                         rawPredictionCol=f"pair_raw_{i}", regParam=1.0 / (c * n_pair),
                         standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6)

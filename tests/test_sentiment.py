@@ -82,3 +82,20 @@ def test_penalty_is_chosen_by_cross_validation(spark, tmp_path):
     report = plans.train_sentiment_classifier(spark, str(tmp_path), str(tmp_path / "untuned")).first()
     assert got[1.0].test_accuracy == report.accuracy
     assert st.load_model(str(tmp_path / "out" / "model")).stages
+
+
+def test_small_training_sets_are_fitted_in_one_partition(spark, monkeypatch):
+    parts = []
+
+    class Watched(st.LinearSVC):
+        def fit(self, dataset, params=None):
+            parts.append(dataset.rdd.getNumPartitions())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(st, "LinearSVC", Watched)
+    rows = spark.createDataFrame([(w, c) for w, c in (("aa", -1), ("bb", 0), ("cc", 1)) for _ in range(8)], "tweet_text string, sentiment_code int")
+    st.fit_penalties(rows.repartition(12), [0.1, 1.0], max_iter=5)
+    assert parts == [1] * 6
+    monkeypatch.setattr(st, "FIT_ROWS", 10)
+    st.fit_sentiment(rows.repartition(12), max_iter=5)
+    assert parts[6:] == [3] * 3
