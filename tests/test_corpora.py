@@ -129,3 +129,12 @@ def test_rank_within_spreads_over_partitions(spark):
     for g in ("a", "b"):
         mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         assert [got[(g, r[1])] for r in mine] == list(range(len(mine)))
+
+
+def test_each_document_counts_its_own_terms(spark):
+    rows = [("s", 1, ["b", "a", "b", None, "b"]), ("s", 2, []), ("s", 3, None), ("s", 4, ["a"]), ("t", 5, ["b", "c", "c"])]
+    docs = spark.createDataFrame(rows, "segment string, doc_id long, tokens array<string>")
+    ids = spark.createDataFrame([("s", "a", 0), ("s", "b", 1), ("t", "b", 0), ("t", "c", 1)], "segment string, term string, term_id int")
+    bow = cp.bag_of_words(docs, ids)
+    assert sorted(tuple(r) for r in bow.collect()) == [("s", 1, 0, 1), ("s", 1, 1, 3), ("s", 4, 0, 1), ("t", 5, 0, 1), ("t", 5, 1, 2)]
+    assert "Aggregate" not in bow._jdf.queryExecution().toString()
