@@ -80,6 +80,14 @@ def test_equals_fits_of_single_settings(corpora, dictionary, monkeypatch):
         assert np.allclose([weights[t] for t in sorted(weights)], want, rtol=5e-3, atol=5e-3), setting
 
 
+def test_passes_send_no_lookup_table(corpora, dictionary, monkeypatch):
+    """No pass joins anything, so no table that grows with the vocabulary passes through the driver again and again."""
+    plans, write = [], tf.Rewritten.write
+    monkeypatch.setattr(tf.Rewritten, "write", lambda table, df: plans.append(df._jdf.queryExecution().toString()) or write(table, df))
+    tf.fit_topic_models(tf.split_documents(corpora, dictionary), dictionary, [tf.Setting("big", 2, "symmetric", "symmetric")], passes=2)
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans[1:])
+
+
 def test_finds_the_themes_as_spark_ml_does(corpora, dictionary):
     setting = tf.Setting("big", 3, "0.31", "0.31")
     documents = tf.split_documents(corpora, dictionary)
