@@ -26,14 +26,15 @@ def decode_messages(df: DataFrame, col: str = "payload", keep: Sequence[str] = (
 
     ``bad_json`` is true when the payload is not exactly one JSON object, or one
     that gives a key twice. A field whose value has another type than declared
-    reads as null.
+    reads as null. The row is made by a generator, which filters don't move
+    below, so a message is parsed once however many checks follow.
     """
     # Text after the object could close one of the two wrappings, but never both.
     field = F.try_parse_json(F.concat(F.lit('{"m":'), F.col(col), F.lit("}")))
     elements = F.json_array_length(F.concat(F.lit("["), F.col(col), F.lit("]")))
-    parsed = df.select(*keep, F.from_json(col, FEED_MESSAGE).alias("m"), field.alias("_field"), elements.alias("_elements"))
-    one_object = F.schema_of_variant(F.try_variant_get("_field", "$.m", "variant")).startswith("OBJECT") & (F.col("_elements") == 1)
-    return parsed.select(*keep, "m", (~F.coalesce(one_object, F.lit(False))).alias("bad_json"))
+    one_object = F.schema_of_variant(F.try_variant_get(field, "$.m", "variant")).startswith("OBJECT") & (elements == 1)
+    bad_json = ~F.coalesce(one_object, F.lit(False))
+    return df.select(*keep, F.inline(F.array(F.struct(F.from_json(col, FEED_MESSAGE).alias("m"), bad_json.alias("bad_json")))))
 
 
 def chosen_text(m: str = "m") -> Column:

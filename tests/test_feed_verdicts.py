@@ -34,3 +34,12 @@ def test_verdict(spark, payload, reason):
     row = feed.classify_messages(messages).first()
     assert row.reason == reason
     assert reason or (row.post_id, row.text) == ("1", "halo")
+
+
+def test_a_message_is_parsed_once(spark):
+    """The checks read the parsed message and don't parse the payload again."""
+    messages = spark.createDataFrame([(1, json.dumps(POST))], "feed_offset long, payload string")
+    accepted, rejected = feed.split_invalid_posts(messages)
+    for side in (accepted, rejected):
+        plan = side._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1
